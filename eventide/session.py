@@ -36,17 +36,22 @@ def build_session(master: str | None = None, app_name: str = "eventide", conf: d
 def work_root(spark: SparkSession) -> str:
     """The shared folder configured as ``spark.checkpoint.dir``.
 
-    Raises if the session names none: a job that must survive executor loss
-    cannot fall back to a local folder.
+    When the session names none and runs in local mode (one machine, where a
+    local folder is as shared as it gets), a new temporary folder is created
+    and set as the checkpoint folder.  On a cluster the setting is required: a
+    job that must survive executor loss cannot keep its state on one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or keep "
-            "stream state need a shared folder for them"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or keep "
+                "stream state need a shared folder for them"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="eventide-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
