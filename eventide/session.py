@@ -50,8 +50,8 @@ def work_root(spark: SparkSession) -> str:
             )
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="eventide-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
