@@ -38,8 +38,14 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
     """Add a boolean ``valid`` column and the four decoded log columns.
 
     Decoded columns are the exact strings of the members (escapes decoded, no
-    trimming or case folding); they are null for invalid bodies.  The work is
-    two projections so each body is parsed twice, not once per member.
+    trimming or case folding); they are null for invalid bodies.
+
+    Each body is parsed exactly twice.  The parses are projected first and the
+    verdict and members are then unpacked from a one-element array with
+    ``inline``: Catalyst pushes filters through projections by inlining their
+    expressions, so a later ``where(valid)`` would otherwise re-run the parses
+    inside the filter, but it cannot push a filter on generated columns below
+    the generator.
     """
     body = F.col(payload)
     parsed = df.withColumns(
@@ -50,21 +56,16 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
             ),
         }
     )
-    members = {
-        f"__is_{col}": F.schema_of_variant(F.variant_get(F.col("__obj"), f"$.{name}", "variant")) == "STRING"
-        for name, col in WIRE_COLUMNS
-    }
+    obj = F.col("__obj")
     ok = F.col("__whole")
-    for flag in members:
-        ok = ok & F.col(flag)
-    decoded = parsed.withColumns(members).withColumn(valid_col, F.coalesce(ok, F.lit(False)))
-    decoded = decoded.withColumns(
-        {
-            col: F.when(F.col(valid_col), F.variant_get(F.col("__obj"), f"$.{name}", "string"))
-            for name, col in WIRE_COLUMNS
-        }
+    for name, _ in WIRE_COLUMNS:
+        ok = ok & (F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant")) == "STRING")
+    ok = F.coalesce(ok, F.lit(False))
+    verdict = F.struct(
+        ok.alias(valid_col),
+        *[F.when(ok, F.variant_get(obj, f"$.{name}", "string")).alias(col) for name, col in WIRE_COLUMNS],
     )
-    return decoded.drop("__whole", "__obj", *members)
+    return parsed.select(*df.columns, F.inline(F.array(verdict)))
 
 
 def encode_wire(customer_id="customer_id", id="id", event_type="event_type", staff_id="staff_id") -> Column:

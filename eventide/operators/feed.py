@@ -22,19 +22,31 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     return decode_wire(feed, "payload", "valid")
 
 
+def once_per_record(rows: DataFrame) -> DataFrame:
+    """One copy of every feed record.
+
+    Copies of a record repeat the whole row, so the rows derived from them are
+    equal too and ``distinct()`` keeps one per ``feed_seq``.  It plans as a
+    hash aggregate with a map-side step that drops copies within each task
+    before the shuffle (``dropDuplicates`` on a key with string payload
+    columns would fall back to a sort-based aggregate).
+    """
+    return rows.distinct()
+
+
 def accepted_events(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid records, once per ``feed_seq``, with their decoded fields.
 
     Columns: feed_seq, received_at, customer_id, id, event_type, staff_id.
     """
     events = decode_feed(feed).where("valid").select("feed_seq", "received_at", *LOG_FIELDS)
-    return events.dropDuplicates(["feed_seq"]) if dedupe else events
+    return once_per_record(events) if dedupe else events
 
 
 def feed_rejects(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records that are not valid events, once per ``feed_seq``, unchanged."""
     rejects = decode_feed(feed).where(~F.col("valid")).select("feed_seq", "received_at", "payload")
-    return rejects.dropDuplicates(["feed_seq"]) if dedupe else rejects
+    return once_per_record(rejects) if dedupe else rejects
 
 
 def stamp_events(events: DataFrame, ts: str = "received_at", seq: str = "feed_seq") -> DataFrame:

@@ -38,7 +38,23 @@ def read_table(
 
 
 def read_feed(spark: SparkSession, root: str, **kw) -> DataFrame:
-    return read_table(spark, root, "event_feed", schemas.FEED, **kw)
+    """The raw feed, spread over the cluster's cores (see :func:`spread`)."""
+    return spread(read_table(spark, root, "event_feed", schemas.FEED, **kw))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits a file only at row-group boundaries, so a feed written as
+    one large row group is read by a single task, and every body would then
+    be parsed by one core.  Such a scan is redistributed round-robin before
+    the CPU-heavy work; a scan that is already wide (the usual case for a
+    large table of many files) is left alone and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log(spark: SparkSession, root: str, **kw) -> DataFrame:
