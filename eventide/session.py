@@ -13,12 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting, and the RocksDB state store
+# (state kept off the JVM heap, checkpointed as changelogs) for streams with
+# many keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
