@@ -37,13 +37,17 @@ def read_table_stream(
 def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw feed stored as ``<root>/event_feed.parquet``.
 
-    Works both when that name is a single file beside other tables and when it
-    is a folder that a producer keeps adding files to.
+    Works both when that name is a folder that producers keep adding files to
+    and when it is a single file beside other tables.  A single file is read
+    as one split (Parquet splits only at row groups), so its stream is spread
+    round-robin over the cluster's cores before the JSON parsing; a folder of
+    files is already read in parallel and is left as it is.
     """
     path = f"{root.rstrip('/')}/event_feed.parquet"
     if is_directory(spark, path):
         return read_table_stream(spark, path, schemas.FEED, None, max_files_per_trigger)
-    return read_table_stream(spark, root, schemas.FEED, "event_feed.parquet", max_files_per_trigger)
+    stream = read_table_stream(spark, root, schemas.FEED, "event_feed.parquet", max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
