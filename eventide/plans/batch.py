@@ -16,7 +16,7 @@ from eventide.plans.count_tables import add_counts
 from eventide.schemas import LOG, LOG_FIELDS
 from eventide.session import fresh_dir
 from eventide.sources.sinks import write_table
-from eventide.sources.tables import read_changes, read_count_table, read_feed, read_log
+from eventide.sources.tables import read_changes, read_count_table, read_feed, read_log, register_tables
 
 # Parameters of the lookup jobs.
 DEFAULT_CUSTOMER = "anonymous"
@@ -44,8 +44,13 @@ def group_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_count_sql(spark: SparkSession, root: str) -> DataFrame:
-    """The per-type report as SQL over the log registered as ``events``."""
-    return reports.group_count_sql(spark, read_log(spark, root), "events")
+    """The per-type report as SQL over the stored tables registered by name.
+
+    Every stored table under ``root`` becomes a view named after it, with the
+    log known as ``events``; the report is then one SQL statement.
+    """
+    register_tables(spark, root, aliases={"event_log": "events"})
+    return spark.sql(reports.EVENTS_PER_TYPE_SQL)
 
 
 def group_count_json(spark: SparkSession, root: str) -> DataFrame:

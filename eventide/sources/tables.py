@@ -8,6 +8,7 @@ pass runs over the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -73,13 +74,21 @@ def read_count_table(spark: SparkSession, root: str, name: str, **kw) -> DataFra
 def register_tables(spark: SparkSession, root: str, names=None, aliases: dict | None = None) -> list[str]:
     """Register stored tables as temporary views so SQL can name them.
 
-    ``aliases`` maps a table to the view name it should be known by (the
-    event log is queried as ``events``, for instance).
+    ``names`` defaults to every known table present under ``root``; ``aliases``
+    maps a table to the view name it should be known by (the event log is
+    queried as ``events``, for instance).  Views are lazy: registering reads
+    only file metadata.
     """
     aliases = aliases or {}
     registered = []
     for name in names or schemas.TABLE_SCHEMAS:
+        try:
+            df = read_table(spark, root, name)
+        except AnalysisException:
+            if names:
+                raise
+            continue
         view = aliases.get(name, name)
-        read_table(spark, root, name).createOrReplaceTempView(view)
+        df.createOrReplaceTempView(view)
         registered.append(view)
     return registered

@@ -27,7 +27,7 @@ JOB_SQL = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(JOB_SQL))
 def test_job_matches_sql(spark, data_dir, scale, job):
     root = f"{data_dir}/{scale}"
