@@ -8,6 +8,7 @@ replays and retried tasks change no result and nothing is ever overwritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +23,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def append_batch(df: DataFrame, path: str, run: int, batch_id: int, fmt: str = "parquet") -> None:
-    """Append one micro-batch's rows with its (run, batch_id) tag."""
+def append_batch(
+    df: DataFrame, path: str, run: int, batch_id: int, fmt: str = "parquet", single_file: bool = False
+) -> None:
+    """Append one micro-batch's rows with its (run, batch_id) tag.
+
+    ``single_file`` writes the rows as one file; use it for outputs bounded by
+    a small key set (one row per event type), which would otherwise leave one
+    tiny file per shuffle partition on every trigger.
+    """
     tagged = df.withColumn("run", F.lit(run).cast("long")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if single_file:
+        tagged = tagged.coalesce(1)
     tagged.write.format(fmt).mode("append").save(path)
 
 
@@ -34,7 +44,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str =
     full.add("run", "long").add("batch_id", "long")
     try:
         return spark.read.format(fmt).schema(full).load(path)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], full)
         raise

@@ -40,13 +40,18 @@ def _start(df: DataFrame, handler: Callable, checkpoint: str, trigger: dict | No
     )
 
 
-def _appender(path: str, run: int) -> Callable:
+def _appender(path: str, run: int, single_file: bool = False) -> Callable:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, path, run, batch_id)
+        append_batch(batch, path, run, batch_id, single_file=single_file)
 
     return handler
 
 
+def _few_keys(key: str) -> bool:
+    """Outputs keyed by event type hold about a dozen rows per micro-batch."""
+    return key == "event_type"
+
+
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the value written by the latest (run, batch_id)."""
     order = F.struct("run", "batch_id")
@@ -66,7 +71,7 @@ def start_running_counts(
     appends the keys it changed with their new totals.
     """
     totals = events.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-    return _start(totals, _appender(out, run), checkpoint, trigger, "update")
+    return _start(totals, _appender(out, run, _few_keys(key)), checkpoint, trigger, "update")
 
 
 def read_running_counts(spark: SparkSession, out: str, key: str = "event_type") -> DataFrame:
@@ -157,7 +162,7 @@ def start_counter_increments(
         batch.persist()
         try:
             inc = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-            append_batch(inc, out, run, batch_id)
+            append_batch(inc, out, run, batch_id, single_file=True)
             if preview_out:
                 in_batch = Window.partitionBy("batch_end").orderBy(F.col(ts), F.col("feed_seq"))
                 shown = (
@@ -216,6 +221,7 @@ def start_latest_window(
             out,
             run,
             batch_id,
+            single_file=True,
         )
 
     return _start(events, handler, checkpoint, trigger, "append")
@@ -305,7 +311,8 @@ def start_tick_counts(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         per_type = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-        append_batch(per_type.select(F.current_timestamp().alias("batch_end"), "key", "count"), out, run, batch_id)
+        labelled = per_type.select(F.current_timestamp().alias("batch_end"), "key", "count")
+        append_batch(labelled, out, run, batch_id, single_file=True)
 
     return _start(events, handler, checkpoint, {"processingTime": interval}, "append")
 
