@@ -216,3 +216,27 @@ def test_evicting_state_is_dropped_at_zero(spark, scratch_dir):
         q.awaitTermination()
         seen.append(rows(sc.read_evicting_totals(spark, out, "customer_id")))
     assert seen == [Counter({("c1", 2): 1}), Counter(), Counter({("c1", 1): 1})]
+
+
+def test_processing_time_jobs_obey_their_laws(spark, data_dir):
+    """Clock-cut batches count every valid event once; arrival stamps fall in the run."""
+    import uuid
+
+    root = f"{data_dir}/sf0.001"
+    valid = valid_events(root)
+    ticks = streams.processing_time_counts(spark, root).collect()
+    per_type = Counter()
+    for r in ticks:
+        per_type[r.event_type] += r["count"]
+    assert per_type == Counter(v[3] for v in valid.values())
+
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    got = streams.ingest_stamped_on_arrival(spark, root).collect()
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert Counter(r.feed_seq for r in got) == Counter(valid.keys())
+    assert len({r.event_uuid for r in got}) == len(got)
+    for r in got:
+        assert started - dt.timedelta(seconds=1) <= r.event_ts <= ended
+        assert (r.customer_id, r.id, r.event_type, r.staff_id) == valid[r.feed_seq][1:]
+        u = uuid.UUID(r.event_uuid)
+        assert u.version == 1 and u.time == (r.event_ts - EPOCH) // dt.timedelta(microseconds=1) * 10 + 122192928000000000
