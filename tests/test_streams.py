@@ -129,9 +129,11 @@ def test_event_app_and_restart(spark, case):
 # --- the same results whatever the split into micro-batches ------------------
 
 
-def _write_split_feed(src_root, dest, parts, upto=None):
-    """Cut the feed, in stored order, into ``parts`` files with rising mtimes."""
+def _write_split_feed(src_root, dest, parts, upto=None, by_seq=False):
+    """Cut the feed, in stored (or feed_seq) order, into ``parts`` files with rising mtimes."""
     table = pq.read_table(f"{src_root}/event_feed.parquet")
+    if by_seq:
+        table = table.sort_by("feed_seq")
     n = table.num_rows
     step = -(-n // parts)
     os.makedirs(dest, exist_ok=True)
@@ -240,3 +242,63 @@ def test_processing_time_jobs_obey_their_laws(spark, data_dir):
         assert (r.customer_id, r.id, r.event_type, r.staff_id) == valid[r.feed_seq][1:]
         u = uuid.UUID(r.event_uuid)
         assert u.version == 1 and u.time == (r.event_ts - EPOCH) // dt.timedelta(microseconds=1) * 10 + 122192928000000000
+
+
+def test_sliding_stream_lateness_bounds(spark, data_dir, scratch_dir):
+    """Over a feed cut into files, every count lies between on-time and all events."""
+    root = f"{data_dir}/odd"
+    valid = valid_events(root)
+    records = feed_records(root)
+    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
+    _write_split_feed(root, feed_dir, 6, by_seq=True)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    events = streams.valid_stream(read_feed_stream(spark, f"{scratch_dir}/feed", max_files_per_trigger=1), dedupe=False)
+    q = sc.start_window_counts(events, out, ckpt, ts="received_at", lateness="2 hours")
+    q.awaitTermination()
+    got = {(r.window_start, r.event_type): r["count"] for r in sc.read_window_counts(spark, out).collect()}
+
+    newest_before, on_time = None, set()
+    for seq in sorted(records):
+        at = records[seq][0]
+        if seq in valid and (newest_before is None or at >= newest_before - dt.timedelta(hours=2)):
+            on_time.add(seq)
+        newest_before = at if newest_before is None else max(newest_before, at)
+    low, high = Counter(), Counter()
+    for seq, v in valid.items():
+        start = EPOCH + dt.timedelta(microseconds=_bucket(v[0]))
+        for w in (start, start - dt.timedelta(seconds=5)):
+            high[(w, v[3])] += 1
+            if seq in on_time:
+                low[(w, v[3])] += 1
+    assert set(low) <= set(got)
+    for k, n in got.items():
+        assert 0 < n and low[k] <= n <= high[k]
+    assert len(on_time) < len(valid)
+
+
+def test_application_runs_continuously(spark, data_dir, scratch_dir):
+    """Both stages live at once on a 1-second trigger while feed files arrive."""
+    from eventide.streaming.app import start_count_stage, start_ingest_stage
+
+    root = f"{data_dir}/sf0.001"
+    valid = valid_events(root)
+    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
+    layout = AppLayout(f"{scratch_dir}/app")
+    _write_split_feed(root, feed_dir, 3, upto=1)
+    trigger = {"processingTime": "1 second"}
+    ingest = start_ingest_stage(read_feed_stream(spark, f"{scratch_dir}/feed"), layout, 1, trigger)
+    ingest.processAllAvailable()
+    queries = [ingest, *start_count_stage(spark, layout, 1, trigger)]
+    try:
+        _write_split_feed(root, feed_dir, 3)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    stored = {n: spark.read.schema(schemas.COUNT_TABLE).parquet(f"{root}/{n}.parquet")
+              for n in ("event_counts", "running_count", "sliding_count")}
+    got = {(t, k): n for t, k, n in rows(labelled(count_tables(spark, layout, stored)))}
+    for t, n in Counter(v[3] for v in valid.values()).items():
+        assert got[("running_count", t)] == n
+    assert read_ingested(spark, layout.intake(1)).count() == len(valid)
