@@ -1,8 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from eventide.functions.wire import decode_wire, encode_wire
 from tests.helpers import strict_event
 
@@ -86,4 +84,3 @@ def test_decode_is_two_parses_not_python(spark):
     df = decode_wire(spark.createDataFrame([(BASE,)], "payload string"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
