@@ -30,11 +30,13 @@ def append_batch(
 
     ``single_file`` writes the rows as one file; use it for outputs bounded by
     a small key set (one row per event type), which would otherwise leave one
-    tiny file per shuffle partition on every trigger.
+    tiny file per shuffle partition on every trigger.  It adds a shuffle of
+    those few rows instead of narrowing the upstream stage, which for a
+    stateful aggregation would serialise all its state-store partitions.
     """
     tagged = df.withColumn("run", F.lit(run).cast("long")).withColumn("batch_id", F.lit(batch_id).cast("long"))
     if single_file:
-        tagged = tagged.coalesce(1)
+        tagged = tagged.repartition(1)
     tagged.write.format(fmt).mode("append").save(path)
 
 
