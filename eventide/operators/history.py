@@ -58,6 +58,21 @@ def customer_timeline(
     return numbered.select("customer_id", "event_uuid", "id", F.col("rn").cast("long").alias("rn"))
 
 
+def lookup_layout(docs: DataFrame) -> DataFrame:
+    """Arrange per-customer rows for point lookups before writing them.
+
+    Rows are range-partitioned and sorted by customer_id, so every file and
+    row group covers a narrow id range and a ``customer_id = x`` read skips
+    the rest by their min/max statistics instead of scanning the table.
+    """
+    return docs.repartitionByRange("customer_id").sortWithinPartitions("customer_id")
+
+
+def lookup_customer(docs: DataFrame, customer: str) -> DataFrame:
+    """Rows of one customer from a table written with :func:`lookup_layout`."""
+    return docs.where(F.col("customer_id") == F.lit(customer))
+
+
 def customer_history_json(log: DataFrame, n: int = 5) -> DataFrame:
     """Per customer, a JSON array of its latest ``n`` events, newest first.
 

@@ -86,7 +86,7 @@ def customers_latest_events(spark: SparkSession, root: str, n: int = DEFAULT_N)
 def customer_history_json(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """Latest-n lookup documents per customer, written as a table and read back."""
     docs = history.customer_history_json(read_log(spark, root), n)
-    path = write_table(docs, fresh_dir(spark, "customer_history"))
+    path = write_table(history.lookup_layout(docs), fresh_dir(spark, "customer_history"))
     return spark.read.schema(docs.schema).parquet(path)
 
 
@@ -118,7 +118,9 @@ def running_count_evict(spark: SparkSession, root: str) -> DataFrame:
 def event_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The log with later writes applied, written as a new table and read back."""
     merged = upsert.upsert_log(read_log(spark, root), read_changes(spark, root))
-    path = write_table(merged, fresh_dir(spark, "event_log_upsert"))
+    # Sorting each file by customer keeps per-customer reads of the merged log
+    # selective (row-group statistics), at no extra shuffle.
+    path = write_table(merged.sortWithinPartitions("customer_id", "event_ts"), fresh_dir(spark, "event_log_upsert"))
     return spark.read.schema(LOG).parquet(path)
 
 

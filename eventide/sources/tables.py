@@ -26,16 +26,24 @@ def read_table(
     schema: StructType | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Read one stored table with a declared schema.
 
     ``fmt`` and ``options`` pass through to ``spark.read`` so the same jobs
-    run over other formats a deployment has connectors for.
+    run over other formats a deployment has connectors for.  With
+    ``missing_ok`` a table that has not been written yet reads as an empty
+    DataFrame of its schema (a fresh deployment's count tables, say).
     """
     schema = schema or schemas.TABLE_SCHEMAS[name]
     reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
     path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
-    return reader.load(path).select(*schema.fieldNames())
+    try:
+        return reader.load(path).select(*schema.fieldNames())
+    except AnalysisException as exc:
+        if missing_ok and exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_feed(spark: SparkSession, root: str, **kw) -> DataFrame:

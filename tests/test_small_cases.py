@@ -123,3 +123,23 @@ def test_register_tables(spark, data_dir):
     assert spark.sql("select count(*) from events").first()[0] == spark.sql("select count(*) from events").first()[0]
     with pytest.raises(Exception):
         register_tables(spark, f"{data_dir}/sf0.001", names=["no_such_table"])
+
+
+def test_missing_table_reads_empty_when_allowed(spark, scratch_dir):
+    from eventide.sources.tables import read_count_table
+
+    empty = read_count_table(spark, scratch_dir, "event_counts", missing_ok=True)
+    assert empty.count() == 0 and empty.schema == schemas.COUNT_TABLE
+    with pytest.raises(Exception):
+        read_count_table(spark, scratch_dir, "event_counts").count()
+
+
+def test_history_documents_serve_point_lookups(spark, data_dir):
+    from eventide.plans import batch
+
+    docs = batch.customer_history_json(spark, f"{data_dir}/sf0.001")
+    one = history.lookup_customer(docs, "anonymous")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(customer_id,anonymous)" in plan
+    got = json.loads(one.first().events)
+    assert 1 <= len(got) <= 5 and all(e["customerId"] == "anonymous" for e in got)
