@@ -302,3 +302,21 @@ def test_application_runs_continuously(spark, data_dir, scratch_dir):
     for t, n in Counter(v[3] for v in valid.values()).items():
         assert got[("running_count", t)] == n
     assert read_ingested(spark, layout.intake(1)).count() == len(valid)
+
+
+@pytest.mark.parametrize("horizon", ["48 hours", "1 second"])
+def test_bounded_dedupe_horizon(spark, data_dir, scratch_dir, horizon):
+    """A horizon wider than the feed's lateness is exact; a narrow one only drops late records."""
+    root = f"{data_dir}/odd"
+    valid = valid_events(root)
+    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
+    _write_split_feed(root, feed_dir, 4)
+    intake, ckpt = f"{scratch_dir}/intake", f"{scratch_dir}/ckpt"
+    q = start_ingest(read_feed_stream(spark, f"{scratch_dir}/feed", max_files_per_trigger=1), intake, ckpt, horizon=horizon)
+    q.awaitTermination()
+    seqs = [r.feed_seq for r in read_ingested(spark, intake).collect()]
+    assert len(seqs) == len(set(seqs)) and set(seqs) <= set(valid)
+    if horizon == "48 hours":
+        assert set(seqs) == set(valid)
+    else:
+        assert len(seqs) < len(valid)
