@@ -71,6 +71,13 @@ def customer_events(
     return history.customer_events(read_log(spark, root), customer, n)
 
 
+def customer_events_sql(
+    spark: SparkSession, root: str, customer: str = DEFAULT_CUSTOMER, n: int = DEFAULT_N
+) -> DataFrame:
+    """The first-n lookup as one SQL statement with bound parameters."""
+    return history.customer_events_sql(spark, read_log(spark, root), customer, n)
+
+
 def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
     return history.customer_timeline(read_log(spark, root))
 

@@ -15,6 +15,7 @@ JOB_SQL = {
     "customer_counts": "events_per_customer",
     "customer_filter": "anonymous_events",
     "customer_events": "anonymous_first_five",
+    "customer_events_sql": "anonymous_first_five",
     "customer_timeline": "customer_positions",
     "customers_first_events": "first_five_per_customer",
     "customers_latest_events": "latest_five_per_customer",
