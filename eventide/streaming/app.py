@@ -75,6 +75,25 @@ def start_count_stage(spark: SparkSession, layout: AppLayout, run: int, trigger:
     ]
 
 
+def start_console_preview(
+    spark: SparkSession, layout: AppLayout, run: int, rows: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print the first ``rows`` events of every micro-batch to the driver's console.
+
+    For watching a running application; the durable preview table is written
+    by the counter query.
+    """
+    log = read_log_stream(spark, layout.intake(run))
+    return (
+        log.writeStream.format("console")
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .option("checkpointLocation", layout.checkpoint(run, "console"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def run_once(
     spark: SparkSession, feed_stream: DataFrame, layout: AppLayout, run: int, horizon: str | None = None
 ) -> None:

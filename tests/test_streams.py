@@ -320,3 +320,15 @@ def test_bounded_dedupe_horizon(spark, data_dir, scratch_dir, horizon):
         assert set(seqs) == set(valid)
     else:
         assert len(seqs) < len(valid)
+
+
+def test_console_preview_runs(spark, data_dir, scratch_dir):
+    from eventide.streaming.app import start_console_preview
+
+    layout = AppLayout(f"{scratch_dir}/app")
+    q = start_ingest(read_feed_stream(spark, f"{data_dir}/sf0.001"), layout.intake(1), layout.checkpoint(1, "ingest"))
+    q.awaitTermination()
+    preview = start_console_preview(spark, layout, 1, rows=3)
+    preview.awaitTermination()
+    assert preview.exception() is None
+    assert preview.lastProgress["numInputRows"] == len(valid_events(f"{data_dir}/sf0.001"))
