@@ -126,5 +126,22 @@ def count_tables(spark: SparkSession, layout: AppLayout, stored: dict[str, DataF
     }
 
 
+def roll_over(spark: SparkSession, layout: AppLayout, stored: dict[str, DataFrame], snapshot_root: str) -> str:
+    """Write the count tables as a new stored snapshot under ``snapshot_root``.
+
+    Each table lands at ``<snapshot_root>/<name>.parquet``, the layout every
+    reader expects, so the application's next epoch starts from the snapshot
+    as its stored tables, with a new ``AppLayout`` folder and a new run.  The
+    old epoch's per-batch folders are then no longer read; they stay for
+    audit until a retention policy removes them.  Stop the application first.
+    """
+    from eventide.sources.sinks import write_table
+    from eventide.sources.tables import table_path
+
+    for name, table in count_tables(spark, layout, stored).items():
+        write_table(table.repartition(1), table_path(snapshot_root, name))
+    return snapshot_root
+
+
 def count_tables_labelled(spark: SparkSession, layout: AppLayout, stored: dict[str, DataFrame]) -> DataFrame:
     return labelled(count_tables(spark, layout, stored))

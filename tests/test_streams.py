@@ -332,3 +332,27 @@ def test_console_preview_runs(spark, data_dir, scratch_dir):
     preview.awaitTermination()
     assert preview.exception() is None
     assert preview.lastProgress["numInputRows"] == len(valid_events(f"{data_dir}/sf0.001"))
+
+
+def test_roll_over_to_a_new_epoch(spark, data_dir, scratch_dir):
+    """Epoch 1 takes the morning, rolls its tables over; epoch 2 starts from them."""
+    from eventide.sources.tables import read_count_table
+    from eventide.streaming.app import roll_over
+
+    root = f"{data_dir}/sf0.001"
+    valid = valid_events(root)
+    stored = {n: read_count_table(spark, root, n) for n in ("event_counts", "running_count", "sliding_count")}
+    noon = F.to_timestamp(F.lit("2026-03-01 12:00:00"))
+    first = AppLayout(f"{scratch_dir}/epoch1")
+    run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") < noon), first, run=1)
+    snap = roll_over(spark, first, stored, f"{scratch_dir}/snapshot")
+    second = AppLayout(f"{scratch_dir}/epoch2")
+    run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") >= noon), second, run=1)
+    base = {n: read_count_table(spark, snap, n) for n in stored}
+    got = {(t, k): n for t, k, n in rows(labelled(count_tables(spark, second, base)))}
+    total = Counter(v[3] for v in valid.values())
+    counter = dict(read_duck(root, "event_counts").keys())
+    for t in total:
+        assert got[("event_counts", t)] == counter.get(t, 0) + total[t]
+    for t, n in Counter(v[3] for v in valid.values() if v[0] >= dt.datetime(2026, 3, 1, 12)).items():
+        assert got[("running_count", t)] == n
