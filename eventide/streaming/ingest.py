@@ -23,7 +23,25 @@ from eventide.schemas import LOG_FIELDS
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def dedupe_records(decoded: DataFrame, horizon: str | None = None) -> DataFrame:
+def drop_local_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated ``feed_seq`` values within each Arrow batch of each task.
+
+    Streaming de-duplication has no map-side step: every copy of a record is
+    shuffled to the one task that owns its key, so a record delivered a
+    million times would load one task with a million rows.  Copies are whole
+    identical rows, so they cannot be salted apart; dropping them inside each
+    source task first (vectorised, one batch of rows at a time) leaves at most
+    one copy per batch to cross the shuffle.
+    """
+
+    def drop(batches):
+        for batch in batches:
+            yield batch.drop_duplicates("feed_seq")
+
+    return rows.mapInPandas(drop, rows.schema)
+
+
+def dedupe_records(decoded: DataFrame, horizon: str | None = None, local_first: bool = True) -> DataFrame:
     """Keep one copy of every ``feed_seq`` across the whole stream.
 
     Without ``horizon`` the state holds every ``feed_seq`` seen, which is exact
@@ -32,10 +50,13 @@ def dedupe_records(decoded: DataFrame, horizon: str | None = None) -> DataFrame:
     ``received_at``, so a copy is dropped either as a duplicate or as late,
     but a first delivery more than ``horizon`` behind the newest record is
     dropped too, so the horizon must exceed the feed's worst lateness.
+    ``local_first`` drops copies inside each task before the shuffle (see
+    :func:`drop_local_copies`).
     """
+    rows = drop_local_copies(decoded) if local_first else decoded
     if horizon is None:
-        return decoded.dropDuplicates(["feed_seq"])
-    return decoded.withWatermark("received_at", horizon).dropDuplicates(["feed_seq", "received_at"])
+        return rows.dropDuplicates(["feed_seq"])
+    return rows.withWatermark("received_at", horizon).dropDuplicates(["feed_seq", "received_at"])
 
 
 def intake_rows(feed_stream: DataFrame, horizon: str | None = None, stamp_on_arrival: bool = False) -> DataFrame:

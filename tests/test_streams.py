@@ -356,3 +356,26 @@ def test_roll_over_to_a_new_epoch(spark, data_dir, scratch_dir):
         assert got[("event_counts", t)] == counter.get(t, 0) + total[t]
     for t, n in Counter(v[3] for v in valid.values() if v[0] >= dt.datetime(2026, 3, 1, 12)).items():
         assert got[("running_count", t)] == n
+
+
+def test_a_storm_of_copies_is_one_record(spark, scratch_dir):
+    """One record delivered 5,000 times across files and tasks gives one event."""
+    import pyarrow as pa
+
+    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
+    os.makedirs(feed_dir)
+    at = dt.datetime(2026, 3, 1, 8)
+    # Made-up bodies for the test.
+    storm = '{"customerId":"anonymous","id":"1","eventType":"BUY","staffId":""}'
+    for i in range(5):
+        seqs = [7] * 1000 + [100 + i * 10 + k for k in range(10)]
+        bodies = [storm] * 1000 + ['{"customerId":"c%d","id":"%d","eventType":"VIEW","staffId":"s"}' % (k, k) for k in range(10)]
+        table = pa.table({"feed_seq": pa.array(seqs, pa.int64()),
+                          "received_at": pa.array([at] * len(seqs), pa.timestamp("us", tz="UTC")),
+                          "payload": pa.array(bodies)})
+        pq.write_table(table, f"{feed_dir}/part-{i}.parquet", row_group_size=300)
+    q = start_ingest(read_feed_stream(spark, f"{scratch_dir}/feed", max_files_per_trigger=2),
+                     f"{scratch_dir}/intake", f"{scratch_dir}/ckpt")
+    q.awaitTermination()
+    got = Counter(r.feed_seq for r in read_ingested(spark, f"{scratch_dir}/intake").collect())
+    assert got[7] == 1 and len(got) == 51 and set(got.values()) == {1}
