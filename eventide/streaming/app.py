@@ -63,9 +63,15 @@ def start_ingest_stage(
     return start_ingest(feed_stream, layout.intake(run), layout.checkpoint(run, "ingest"), trigger, horizon)
 
 
-def start_count_stage(spark: SparkSession, layout: AppLayout, run: int, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_count_stage(
+    spark: SparkSession,
+    layout: AppLayout,
+    run: int,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
     """Start the counter (with preview), running-count and latest-window queries."""
-    log = read_log_stream(spark, layout.intake(run))
+    log = read_log_stream(spark, layout.intake(run), max_files_per_trigger)
     return [
         sc.start_counter_increments(
             log, layout.increments, layout.checkpoint(run, "counter"), run, trigger, "event_ts", layout.preview

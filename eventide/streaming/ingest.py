@@ -116,7 +116,14 @@ def read_quarantine(spark: SparkSession, intake_dir: str) -> DataFrame:
     return read_intake(spark, intake_dir).where(~F.col("accepted")).select("feed_seq", "received_at", "payload")
 
 
-def read_log_stream(spark: SparkSession, intake_dir: str) -> DataFrame:
-    """The accepted events of an intake table, as a stream of new commits."""
-    stream = spark.readStream.schema(schemas.INTAKE).parquet(intake_dir)
+def read_log_stream(spark: SparkSession, intake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The accepted events of an intake table, as a stream of new commits.
+
+    ``max_files_per_trigger`` caps how many committed files one micro-batch
+    takes, to bound batch size when a consumer catches up on a long backlog.
+    """
+    reader = spark.readStream.schema(schemas.INTAKE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(intake_dir)
     return stream.where(F.col("accepted")).select(*schemas.STAMPED.fieldNames())

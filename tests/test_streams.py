@@ -288,7 +288,7 @@ def test_application_runs_continuously(spark, data_dir, scratch_dir):
     trigger = {"processingTime": "1 second"}
     ingest = start_ingest_stage(read_feed_stream(spark, f"{scratch_dir}/feed"), layout, 1, trigger)
     ingest.processAllAvailable()
-    queries = [ingest, *start_count_stage(spark, layout, 1, trigger)]
+    queries = [ingest, *start_count_stage(spark, layout, 1, trigger, max_files_per_trigger=1)]
     try:
         _write_split_feed(root, feed_dir, 3)
         for q in queries:
