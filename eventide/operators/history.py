@@ -43,25 +43,25 @@ def customer_events(log: DataFrame, customer: str, n: int = 5, newest: bool = Fa
     return picked.select("rn", *LOG_FIELDS)
 
 
-# The first-n lookup of one customer as one statement with bound parameters,
-# over the log registered as a view (``{view}`` is filled in with its name).
+# The first-n lookup of one customer as one statement with bound parameters;
+# ``{log}`` stands for the event log DataFrame.
 FIRST_EVENTS_OF_CUSTOMER_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY event_ts, event_uuid, id) AS INT) AS rn,
        customer_id, id, event_type, staff_id
-FROM (SELECT * FROM {view} WHERE customer_id = :customer
+FROM (SELECT * FROM {log} WHERE customer_id = :customer
       ORDER BY event_ts, event_uuid, id LIMIT :n)
 """
 
 
-def customer_events_sql(spark, log: DataFrame, customer: str, n: int = 5, view: str = "events") -> DataFrame:
+def customer_events_sql(spark, log: DataFrame, customer: str, n: int = 5) -> DataFrame:
     """:func:`customer_events` as a parameterized SQL statement.
 
     The customer and the limit are bound as parameters, not spliced into the
     text, so one statement serves every lookup; the equality filter reaches
-    the Parquet scan and the limit plans as a top-n sort.
+    the Parquet scan and the limit plans as a top-n sort.  The log is passed
+    to the statement as a DataFrame, so no session-wide view name is taken.
     """
-    log.createOrReplaceTempView(view)
-    return spark.sql(FIRST_EVENTS_OF_CUSTOMER_SQL.format(view=view), args={"customer": customer, "n": n})
+    return spark.sql(FIRST_EVENTS_OF_CUSTOMER_SQL, args={"customer": customer, "n": n}, log=log)
 
 
 def customer_timeline(
