@@ -21,7 +21,7 @@ from eventide.sources.sinks import write_table
 from eventide.sources.streams import read_feed_stream
 from eventide.sources.tables import read_count_table
 from eventide.streaming import counts as sc
-from eventide.streaming.app import AppLayout, count_tables, count_tables_labelled, run_once
+from eventide.streaming.app import AppLayout, roll_over, run_once
 from eventide.streaming.ingest import dedupe_records, read_ingested, start_ingest
 
 # The application is stopped at this time and restarted as a new run.
@@ -142,11 +142,17 @@ def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_count_table(spark, root, name) for name in ("event_counts", "running_count", "sliding_count")}
 
 
+def _written_tables(spark: SparkSession, layout: AppLayout, root: str, names) -> DataFrame:
+    """Write the application's count tables beside its folders; read them back."""
+    tables_root = roll_over(spark, layout, _stored(spark, root), f"{layout.work}/tables")
+    return labelled({n: read_count_table(spark, tables_root, n) for n in names})
+
+
 def event_stream_app(spark: SparkSession, root: str) -> DataFrame:
     """One run of the whole application; the three count tables it leaves."""
     layout = AppLayout(fresh_dir(spark, "event_stream_app"))
     run_once(spark, read_feed_stream(spark, root), layout, run=1)
-    return count_tables_labelled(spark, layout, _stored(spark, root))
+    return _written_tables(spark, layout, root, ("event_counts", "running_count", "sliding_count"))
 
 
 def restart_new_run(spark: SparkSession, root: str, restart_at: str = RESTART_AT) -> DataFrame:
@@ -155,6 +161,5 @@ def restart_new_run(spark: SparkSession, root: str, restart_at: str = RESTART_AT
     cut = F.to_timestamp(F.lit(restart_at))
     run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") < cut), layout, run=1)
     run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") >= cut), layout, run=2)
-    tables = count_tables(spark, layout, _stored(spark, root))
-    return labelled({k: tables[k] for k in ("event_counts", "running_count")})
+    return _written_tables(spark, layout, root, ("event_counts", "running_count"))
 
