@@ -16,7 +16,7 @@ from eventide.operators.counts import signed_weight
 from eventide.operators.feed import decode_feed
 from eventide.plans.count_tables import add_counts, labelled, replace_counts
 from eventide.schemas import LOG_FIELDS
-from eventide.session import fresh_dir
+from eventide.session import fresh_dir, stable_dir
 from eventide.sources.sinks import write_table
 from eventide.sources.streams import read_feed_stream
 from eventide.sources.tables import read_count_table
@@ -24,6 +24,9 @@ from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, roll_over, run_once
 from eventide.streaming.ingest import dedupe_records, read_ingested, start_ingest
 
+# Version of the intake folder layout; a new layout resumes nothing old.
+INTAKE_LAYOUT = "intake-v1"
+
 # The application is stopped at this time and restarted as a new run.
 RESTART_AT = "2026-03-01 12:00:00"
 
@@ -102,29 +105,30 @@ def counter_totals_update(spark: SparkSession, root: str) -> DataFrame:
     return _persisted(spark, table, work, "event_counts")
 
 
-def _ingest(spark: SparkSession, root: str, name: str, stamp_on_arrival: bool = False) -> DataFrame:
-    work = fresh_dir(spark, name)
-    feed = read_feed_stream(spark, root)
+def _ingest(spark: SparkSession, root: str, work: str, files_per_trigger=None, stamp_on_arrival=False) -> DataFrame:
+    feed = read_feed_stream(spark, root, max_files_per_trigger=files_per_trigger)
     _finish(start_ingest(feed, f"{work}/intake", f"{work}/ckpt", stamp_on_arrival=stamp_on_arrival))
     return read_ingested(spark, f"{work}/intake")
 
 
 def ingest_event_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, stamped feed events appended once to a log (rejects quarantined)."""
-    return _ingest(spark, root, "ingest_event_feed")
+    """Validated, stamped feed events appended once to this feed's log.
+
+    The log, its quarantine and the progress live in one folder per feed
+    location, so running the job again over the same feed adds no rows and
+    only new feed files are ingested.
+    """
+    return _ingest(spark, root, stable_dir(spark, f"ingest_event_feed/{INTAKE_LAYOUT}", root))
 
 
 def ingest_event_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest as a stream, one micro-batch per feed file, resumable."""
-    work = fresh_dir(spark, "ingest_event_stream")
-    feed = read_feed_stream(spark, root, max_files_per_trigger=1)
-    _finish(start_ingest(feed, f"{work}/intake", f"{work}/ckpt"))
-    return read_ingested(spark, f"{work}/intake")
+    """The ingest as a stream, one micro-batch per feed file, resuming where it stopped."""
+    return _ingest(spark, root, stable_dir(spark, f"ingest_event_stream/{INTAKE_LAYOUT}", root), files_per_trigger=1)
 
 
 def ingest_stamped_on_arrival(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest stamping events with their processing time."""
-    return _ingest(spark, root, "ingest_stamped_on_arrival", stamp_on_arrival=True)
+    """The ingest stamping events with their processing time (a new log per call)."""
+    return _ingest(spark, root, fresh_dir(spark, "ingest_stamped_on_arrival"), stamp_on_arrival=True)
 
 
 def processing_time_counts(spark: SparkSession, root: str) -> DataFrame:

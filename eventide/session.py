@@ -63,3 +63,17 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the work root for one run of a job."""
     return "/".join([work_root(spark), "eventide", *parts, uuid.uuid4().hex])
+
+
+def stable_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The same folder under the work root every time ``name`` runs on ``source``.
+
+    For jobs whose output is a lasting table of one source (an ingested log):
+    running the job again finds its checkpoint there and resumes instead of
+    starting over.
+    """
+    import hashlib
+
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return "/".join([work_root(spark), "eventide", name, key])
+

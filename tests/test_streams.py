@@ -379,3 +379,10 @@ def test_a_storm_of_copies_is_one_record(spark, scratch_dir):
     q.awaitTermination()
     got = Counter(r.feed_seq for r in read_ingested(spark, f"{scratch_dir}/intake").collect())
     assert got[7] == 1 and len(got) == 51 and set(got.values()) == {1}
+
+
+def test_ingest_job_rerun_is_a_no_op(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = rows(streams.ingest_event_feed(spark, root))
+    second = rows(streams.ingest_event_feed(spark, root))
+    assert first == second and sum(first.values()) == len(valid_events(root))
