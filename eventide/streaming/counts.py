@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.buckets import bucket_end, bucket_start
 from eventide.operators import counts as batch_counts
 from eventide.sources.sinks import append_batch, read_batches
-from eventide.streaming.ingest import AVAILABLE_NOW
+from eventide.streaming.ingest import AVAILABLE_NOW, drop_local_copies
 
 _KEYED = T.StructType([T.StructField("key", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -271,9 +271,10 @@ def start_window_counts(
 
     The watermark trails the newest time seen by ``lateness``: windows that
     end behind it are final and leave the state store, and events arriving for
-    them are dropped.  Records are de-duplicated within the same bound.
+    them are dropped.  Records are de-duplicated within the same bound, after
+    each task has dropped the copies among its own rows.
     """
-    marked = events.withWatermark(ts, lateness).dropDuplicates(["feed_seq", ts])
+    marked = drop_local_copies(events).withWatermark(ts, lateness).dropDuplicates(["feed_seq", ts])
     counted = marked.groupBy(F.window(F.col(ts), length, slide).alias("w"), F.col("event_type").alias("key")).agg(
         F.count(F.lit(1)).cast("long").alias("count")
     )
