@@ -145,7 +145,7 @@ def roll_over(spark: SparkSession, layout: AppLayout, stored: dict[str, DataFram
     from eventide.sources.tables import table_path
 
     for name, table in count_tables(spark, layout, stored).items():
-        write_table(table.repartition(1), table_path(snapshot_root, name))
+        write_table(table, table_path(snapshot_root, name))
     return snapshot_root
 
 
