@@ -41,7 +41,7 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
     trimming or case folding); they are null for invalid bodies.
 
     Each body is parsed exactly twice.  The parses are projected first and the
-    verdict and members are then unpacked from a one-element array with
+    validity flag and members are then unpacked from a one-element array with
     ``inline``: Catalyst pushes filters through projections by inlining their
     expressions, so a later ``where(valid)`` would otherwise re-run the parses
     inside the filter, but it cannot push a filter on generated columns below
@@ -61,11 +61,11 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
     for name, _ in WIRE_COLUMNS:
         ok = ok & (F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant")) == "STRING")
     ok = F.coalesce(ok, F.lit(False))
-    verdict = F.struct(
+    checked = F.struct(
         ok.alias(valid_col),
         *[F.when(ok, F.variant_get(obj, f"$.{name}", "string")).alias(col) for name, col in WIRE_COLUMNS],
     )
-    return parsed.select(*df.columns, F.inline(F.array(verdict)))
+    return parsed.select(*df.columns, F.inline(F.array(checked)))
 
 
 def encode_wire(customer_id="customer_id", id="id", event_type="event_type", staff_id="staff_id") -> Column:
