@@ -66,7 +66,10 @@ def customer_running_count_stream(spark: SparkSession, root: str) -> DataFrame:
 def running_count_evict_stream(spark: SparkSession, root: str) -> DataFrame:
     """Net BUY minus RETURN per customer, state freed when a total hits zero."""
     work = fresh_dir(spark, "running_count_evict_stream")
-    events = valid_stream(read_feed_stream(spark, root))
+    # Copies of a record share its type, so keeping only weighted events before
+    # de-duplicating gives the same totals with far less de-duplication state.
+    weighted = valid_stream(read_feed_stream(spark, root), dedupe=False).where(signed_weight() != 0)
+    events = dedupe_records(weighted)
     _finish(sc.start_evicting_totals(events, "customer_id", signed_weight(), f"{work}/out", f"{work}/ckpt"))
     return sc.read_evicting_totals(spark, f"{work}/out", "customer_id")
 
