@@ -24,7 +24,9 @@ from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, roll_over, run_once
 from eventide.streaming.ingest import dedupe_records, read_ingested, start_ingest
 
-# Version of the intake folder layout; a new layout resumes nothing old.
+# Version of the ingest's output: bump it whenever the intake layout or the
+# decoding or stamping rules change, so a lasting ingest folder made under
+# older rules is never resumed.
 INTAKE_LAYOUT = "intake-v1"
 
 # The application is stopped at this time and restarted as a new run.
