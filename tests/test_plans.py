@@ -77,3 +77,9 @@ def test_feed_is_parsed_once_per_wrapper(spark, root):
     plan = _plan(batch.json_decode(spark, root))
     assert plan.count("parseJson") == 2
     assert "SortAggregate" not in plan
+
+
+def test_timeline_window_is_split_by_segment(spark, root):
+    plan = _plan(batch.customer_timeline(spark, root))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, __seg#\d+L?, \d+\)", plan)
+    assert plan.count("BroadcastExchange") >= 2 or plan.count("BroadcastHashJoin") >= 2
