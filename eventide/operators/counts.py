@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.buckets import bucket_end
+from eventide.functions.buckets import bucket_end, utc_timestamp
 
 BATCH_SECONDS = 5
 WINDOW_SECONDS = 10
@@ -29,22 +29,6 @@ def _interval(seconds: float) -> str:
     return f"{us // 1_000_000} seconds" if us % 1_000_000 == 0 else f"{us} microseconds"
 
 
-def _ts(value) -> Column:
-    """A timestamp literal; naive datetimes and strings are read as UTC."""
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_micros(F.lit(_epoch_us(value)))
-
-
-def _epoch_us(value: dt.datetime) -> int:
-    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def event_weights(log: DataFrame, key: str = "event_type") -> DataFrame:
     """Every stored row as (row key, key value, weight 1): the input of all counts."""
     return log.select("customer_id", "event_uuid", "id", key, F.lit(1).cast("long").alias("weight"))
@@ -107,7 +91,7 @@ def latest_window_counts(
     windows shows it.  Columns: key, count.
     """
     length = _seconds(length)
-    cutoff = _ts(as_of)
+    cutoff = utc_timestamp(as_of)
     early = events.where(F.col(ts) < cutoff)
     closed = sliding_counts(early, ts, key, length, slide).where(F.col("window_end") <= cutoff)
     return closed.groupBy(key).agg(F.max_by("count", "window_end").alias("count"))
@@ -117,7 +101,7 @@ def window_counts(
     events: DataFrame, start, end, ts: str = "event_ts", key: str = "event_type"
 ) -> DataFrame:
     """Events per key with ``start <= ts < end``; keys without events give no row."""
-    picked = events.where((F.col(ts) >= _ts(start)) & (F.col(ts) < _ts(end)))
+    picked = events.where((F.col(ts) >= utc_timestamp(start)) & (F.col(ts) < utc_timestamp(end)))
     return picked.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -125,7 +109,7 @@ def current_window_counts(
     events: DataFrame, as_of, ts: str = "event_ts", key: str = "event_type", length: float = WINDOW_SECONDS
 ) -> DataFrame:
     """Counts in the one window [as_of - length, as_of); quiet keys are absent."""
-    end = _ts(as_of)
+    end = utc_timestamp(as_of)
     start = end - F.expr(f"interval {_interval(_seconds(length))}")
     return window_counts(events, start, end, ts, key)
 

@@ -3,8 +3,9 @@
 Each job streams ``event_feed`` with its declared schema, processes everything
 available (``availableNow``), stops, and returns its result read back from the
 tables it wrote.  Outputs, checkpoints and stream state go to a new folder
-under ``spark.checkpoint.dir`` per call; calling a job's ``start_*`` building
-blocks again with the same folders resumes it from its saved progress.
+under ``spark.checkpoint.dir`` per call, except for the ingest jobs, which keep
+one lasting folder per feed; calling the ``start_*`` building blocks again
+with the same folders resumes a query from its saved progress.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.buckets import utc_timestamp
 from eventide.operators.counts import signed_weight
 from eventide.operators.feed import decode_feed
 from eventide.plans.count_tables import add_counts, labelled, replace_counts
@@ -167,7 +169,7 @@ def event_stream_app(spark: SparkSession, root: str) -> DataFrame:
 def restart_new_run(spark: SparkSession, root: str, restart_at: str = RESTART_AT) -> DataFrame:
     """Run 1 takes events before ``restart_at``; run 2, with fresh state, the rest."""
     layout = AppLayout(fresh_dir(spark, "restart_new_run"))
-    cut = F.to_timestamp(F.lit(restart_at))
+    cut = utc_timestamp(restart_at)
     run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") < cut), layout, run=1)
     run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") >= cut), layout, run=2)
     return _written_tables(spark, layout, root, ("event_counts", "running_count"))

@@ -20,3 +20,20 @@ def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark):
     wide = spark.range(1000).repartition(cores * 2)
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+
+
+def test_utc_literals_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.functions.buckets import utc_timestamp
+
+    def micros():
+        row = spark.range(1).select(F.unix_micros(utc_timestamp("2026-03-01 12:00:00")).alias("us")).first()
+        return row.us
+
+    before = micros()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert micros() == before == 1772366400000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
