@@ -386,3 +386,23 @@ def test_ingest_job_rerun_is_a_no_op(spark, data_dir):
     first = rows(streams.ingest_event_feed(spark, root))
     second = rows(streams.ingest_event_feed(spark, root))
     assert first == second and sum(first.values()) == len(valid_events(root))
+
+
+def test_empty_feed_leaves_the_stored_tables(spark, data_dir, scratch_dir):
+    import pyarrow as pa
+
+    root = f"{data_dir}/sf0.001"
+    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
+    os.makedirs(feed_dir)
+    empty = pa.table({"feed_seq": pa.array([], pa.int64()),
+                      "received_at": pa.array([], pa.timestamp("us", tz="UTC")),
+                      "payload": pa.array([], pa.string())})
+    pq.write_table(empty, f"{feed_dir}/part-0.parquet")
+    stored = {n: spark.read.schema(schemas.COUNT_TABLE).parquet(f"{root}/{n}.parquet")
+              for n in ("event_counts", "running_count", "sliding_count")}
+    layout = AppLayout(f"{scratch_dir}/app")
+    run_once(spark, read_feed_stream(spark, f"{scratch_dir}/feed"), layout, run=1)
+    got = rows(labelled(count_tables(spark, layout, stored)))
+    want = rows(labelled(stored))
+    assert got == want
+    assert read_ingested(spark, layout.intake(1)).count() == 0
