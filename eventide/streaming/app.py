@@ -9,7 +9,7 @@ Layout under the application folder ``work``::
     preview/                      first events of each 5-second batch
     checkpoints/<run>/<query>/    progress and state of each query
 
-The ingest query stamps the feed once into the run's intake folder; the three
+The ingest query stamps the feed once into the run's intake folder; the two
 count queries stream from that log, so every table sees the same events with
 the same stamps.  A *run* is one life of the application's state: a new run
 starts with empty stream state (running counts start over) and its own log,
@@ -70,14 +70,19 @@ def start_count_stage(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the counter (with preview), running-count and latest-window queries."""
+    """Start the two count queries over the log.
+
+    One stateless query writes the counter increments, the preview and the
+    latest windows from each micro-batch; the other keeps running counts in
+    the state store.
+    """
     log = read_log_stream(spark, layout.intake(run), max_files_per_trigger)
     return [
-        sc.start_counter_increments(
-            log, layout.increments, layout.checkpoint(run, "counter"), run, trigger, "event_ts", layout.preview
+        sc.start_batch_tables(
+            log, layout.increments, layout.sliding, layout.checkpoint(run, "batch_tables"), run, trigger,
+            "event_ts", layout.preview,
         ),
         sc.start_running_counts(log, "event_type", layout.running, layout.checkpoint(run, "running"), run, trigger),
-        sc.start_latest_window(log, layout.sliding, layout.checkpoint(run, "sliding"), run, trigger, "event_ts"),
     ]
 
 

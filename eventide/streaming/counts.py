@@ -141,6 +141,29 @@ _PREVIEW = T.StructType(
 )
 
 
+def write_counter_increments(
+    batch: DataFrame,
+    batch_id: int,
+    out: str,
+    run: int,
+    ts: str = "event_ts",
+    preview_out: str | None = None,
+    preview_rows: int = 10,
+) -> None:
+    """Append one micro-batch's count per type (and, optionally, its preview rows)."""
+    inc = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    append_batch(inc, out, run, batch_id, single_file=True)
+    if preview_out:
+        in_batch = Window.partitionBy("batch_end").orderBy(F.col(ts), F.col("feed_seq"))
+        shown = (
+            batch.withColumn("batch_end", bucket_end(ts, batch_counts.BATCH_SECONDS))
+            .withColumn("rn", F.row_number().over(in_batch))
+            .where(F.col("rn") <= F.lit(preview_rows))
+            .select("batch_end", F.col(ts).alias("ts"), "feed_seq")
+        )
+        append_batch(shown, preview_out, run, batch_id)
+
+
 def start_counter_increments(
     events: DataFrame,
     out: str,
@@ -161,17 +184,7 @@ def start_counter_increments(
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            inc = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-            append_batch(inc, out, run, batch_id, single_file=True)
-            if preview_out:
-                in_batch = Window.partitionBy("batch_end").orderBy(F.col(ts), F.col("feed_seq"))
-                shown = (
-                    batch.withColumn("batch_end", bucket_end(ts, batch_counts.BATCH_SECONDS))
-                    .withColumn("rn", F.row_number().over(in_batch))
-                    .where(F.col("rn") <= F.lit(preview_rows))
-                    .select("batch_end", F.col(ts).alias("ts"), "feed_seq")
-                )
-                append_batch(shown, preview_out, run, batch_id)
+            write_counter_increments(batch, batch_id, out, run, ts, preview_out, preview_rows)
         finally:
             batch.unpersist()
 
@@ -193,6 +206,19 @@ def read_preview(spark: SparkSession, out: str, n: int = 10) -> DataFrame:
 # --- latest window per type --------------------------------------------------
 
 
+def write_latest_window(
+    batch: DataFrame, batch_id: int, out: str, run: int, ts: str = "event_ts",
+    slide: float = batch_counts.SLIDE_SECONDS,
+) -> None:
+    """Append, per type, one micro-batch's newest slide bucket and its count there."""
+    per_bucket = batch.groupBy(F.col("event_type").alias("key"), bucket_start(ts, slide).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    newest = per_bucket.groupBy("key").agg(F.max_by(F.struct("bucket", "n"), "bucket").alias("b"))
+    rows = newest.select("key", F.col("b.bucket").alias("bucket"), F.col("b.n").cast("long").alias("count"))
+    append_batch(rows, out, run, batch_id, single_file=True)
+
+
 def start_latest_window(
     events: DataFrame,
     out: str,
@@ -212,17 +238,35 @@ def start_latest_window(
     """
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        per_bucket = batch.groupBy(
-            F.col("event_type").alias("key"), bucket_start(ts, slide).alias("bucket")
-        ).agg(F.count(F.lit(1)).alias("n"))
-        newest = per_bucket.groupBy("key").agg(F.max_by(F.struct("bucket", "n"), "bucket").alias("b"))
-        append_batch(
-            newest.select("key", F.col("b.bucket").alias("bucket"), F.col("b.n").cast("long").alias("count")),
-            out,
-            run,
-            batch_id,
-            single_file=True,
-        )
+        write_latest_window(batch, batch_id, out, run, ts, slide)
+
+    return _start(events, handler, checkpoint, trigger, "append")
+
+
+def start_batch_tables(
+    events: DataFrame,
+    increments_out: str,
+    latest_out: str,
+    checkpoint: str,
+    run: int = 0,
+    trigger: dict | None = None,
+    ts: str = "event_ts",
+    preview_out: str | None = None,
+) -> StreamingQuery:
+    """Counter increments, preview and latest windows from one pass per micro-batch.
+
+    All three are computed from the micro-batch alone, so one query serves
+    them: each micro-batch of the log is read once and cached while the three
+    small results are written.
+    """
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_counter_increments(batch, batch_id, increments_out, run, ts, preview_out)
+            write_latest_window(batch, batch_id, latest_out, run, ts)
+        finally:
+            batch.unpersist()
 
     return _start(events, handler, checkpoint, trigger, "append")
 
