@@ -25,8 +25,10 @@ VARIETY = 0.3        # and at least so many for each of its documents
 
 
 def _masked(line: Column) -> Column:
-    """The line with single spaces and with tokens that hold a digit as wildcards."""
-    return F.regexp_replace(F.regexp_replace(F.trim(line), r"\s+", " "), r"[^ ]*[0-9][^ ]*", "<*>")
+    """The line without outer white space, and with tokens that hold a digit as wildcards."""
+    line = F.btrim(line, F.lit(" \t\r"))
+    wild = F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
+    return F.when(line.rlike("[0-9]"), wild).otherwise(line)
 
 
 def _leaf(masked: Column) -> Column:
