@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import range_of
+from eventide.llm.tables import range_of, small
 
 BUCKETS = 256
 RANGE_BYTES, MOST_RANGES = 16 << 20, 10_000
@@ -83,7 +83,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     places = F.array(F.struct("range", F.lit(0).alias("borrowed")), F.struct(F.col("owner").alias("range"), F.lit(1).alias("borrowed")))
     rows = (ranged.join(F.broadcast(after), "doc_id", "left").withColumn("at", F.explode(places))
             .select("at.*", "doc_id", "text").where("range is not null")
-            .repartition(n, "range").sortWithinPartitions("range", "borrowed", "doc_id"))
+            .repartition("range").sortWithinPartitions("range", "borrowed", "doc_id"))
     schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
     return rows.mapInArrow(_compare, schema)
@@ -91,7 +91,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last = None  # (range, borrowed, doc_id, text, digest) of the row before
-    for batch in batches:
+    for batch in small(batches):
         rows, following = [], []
         for where, borrowed, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             row = (where, borrowed, doc_id, text, digest(text))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import with_fields
+from eventide.llm.tables import small, with_fields
 
 WINDOW = 10                # words of a phrase; a shorter item is one phrase
 BLOCK_BYTES = 32 << 20     # benchmark text searched at a time
@@ -174,13 +174,24 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words in ``spans`` and what lies between them."""
+    places = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at:places[start][0]])
+        at = places[end - 1][1]
+    return "".join(kept) + text[at:]
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> DataFrame:
     """Add to ``docs``, by its ``text``, what it shares with ``benchmark`` (``item_id``, ``text``).
 
     New columns (replacing any of those names): ``n_words``; ``spans``, the
     merged word spans to remove; ``items``, the ids as text of items with a phrase in
     the document.  Null texts have no words and match nothing.  An item without
-    an id still marks words.  A large benchmark is searched in blocks.
+    an id still marks words.  A large benchmark is searched in blocks.  With ``cut``
+    the words found are cut out of ``text``.
     """
     added = ("n_words", "spans", "items")
     docs = docs.drop(*added)
@@ -191,19 +202,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = with_fields(docs, "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>")
     names, text_at = docs.columns, docs.columns.index("text")
 
-    def searcher(shared, first: bool):
+    def searcher(shared, first: bool, last: bool):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = Phrases(shared.value)
-            for batch in batches:
+            for batch in small(batches, 2000):
                 found = phrases.search(batch.column(text_at).to_pylist())
                 n, spans, items = [x[0] for x in found], [x[1] for x in found], [x[2] for x in found]
                 if not first:
                     spans = [merge(a + [(s["start"], s["end"]) for s in b])
                              for a, b in zip(spans, batch.column(len(names) + 1).to_pylist())]
                     items = [a.union(b) for a, b in zip(items, batch.column(len(names) + 2).to_pylist())]
+                columns = list(batch.columns[:len(names)])
+                if cut and last and any(spans):
+                    columns[text_at] = pa.array([cut_words(t, s) if s else t for t, s in zip(
+                        columns[text_at].to_pylist(), spans)], pa.string())
                 spans = [[{"start": s, "end": e} for s, e in x] for x in spans]
                 items = [sorted(i for i in x if i is not None) for x in items]
-                yield pa.record_batch([*batch.columns[:len(names)], *map(pa.array, (n, spans, items), types)],
+                yield pa.record_batch([*columns, *map(pa.array, (n, spans, items), types)],
                                       [*names, *added])
         return search
 
@@ -211,31 +226,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for b in range(blocks):
         items = [(r[0], r[1]) for r in benchmark.where(F.col("text").isNotNull() & (block == b))
                  .select(F.col("item_id").cast("string"), "text").collect()]
-        out = out.mapInArrow(searcher(docs.sparkSession.sparkContext.broadcast(items), b == 0), schema)
+        out = out.mapInArrow(searcher(docs.sparkSession.sparkContext.broadcast(items), b == 0, b == blocks - 1), schema)
     return out
 
 
-def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the words in ``spans`` and what lies between them."""
-    places = [m.span() for m in WORD.finditer(text)]
-    kept, at = [], 0
-    for start, end in spans:
-        kept.append(text[at:places[start][0]])
-        at = places[end - 1][1]
-    return "".join(kept) + text[at:]
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``; clean documents stay as they are."""
-    names, text_at = docs.columns, docs.columns.index("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [cut_words(text, [(s["start"], s["end"]) for s in spans]) if spans else text
-                     for text, spans in zip(batch.column(text_at).to_pylist(), batch.column("spans").to_pylist())]
-            columns = list(batch.columns[:len(names)])
-            columns[text_at] = pa.array(texts, pa.string())
-            yield pa.record_batch(columns, names)
-
-    found = find_passages(docs, benchmark).select(*[F.col(f"`{c}`") for c in names], "spans")
-    return found.mapInArrow(cut, docs.schema)
+    return find_passages(docs, benchmark, cut=True).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -37,7 +37,7 @@ class WordIds(dict):
     of its words in a row, and a word's ids are looked up once per worker.
     """
 
-    LIMIT = 2_000_000  # words remembered before starting over
+    LIMIT = 400_000  # words remembered before starting over, about 100 MB
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -106,7 +106,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id:
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
                     size += len(part)
-                if size > 16 << 20:
+                if size > 4 << 20:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
                     rows, size = [], 0
             if rows:

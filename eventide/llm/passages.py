@@ -11,6 +11,9 @@ corpus many times over, so recurring phrases of eight words lead to them:
    which locates every occurrence.
 3. Windows around an occurrence are counted by a 64-bit hash over the whole
    corpus.  The words of those that start at two places or more are removed.
+
+Of documents with equal texts only one takes part in the counting: all their
+windows recur.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import small, stored
 
 WINDOW, PHRASE = 35, 8
 SHARD_BYTES = 8 << 20
@@ -87,22 +90,32 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document the windows with a confirmed phrase; phrases come before their shard's documents."""
-    schema = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("text", pa.string()),
-                        ("digest", pa.string()), ("starts", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64()))])
-    current, automaton, compiled = None, ahocorasick.Automaton(), False
-    for batch in batches:
+    """For each document the windows with a confirmed phrase.
+
+    A shard's phrases, and which of its documents have copies, come before its documents.
+    """
+    schema = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("text", pa.string()),
+                        ("digest", pa.string()), ("starts", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("copied", pa.bool_())])
+    current, automaton, compiled, copies = None, ahocorasick.Automaton(), False, {}
+    for batch in small(batches):
         rows = []
         for shard, doc, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
             if shard != current:
-                current, automaton, compiled = shard, ahocorasick.Automaton(), False
+                current, automaton, compiled, copies = shard, ahocorasick.Automaton(), False, {}
             if doc is None:
-                automaton.add_word(f" {data} ", 0)
+                if doc_id is None:
+                    automaton.add_word(f" {data} ", 0)
+                else:
+                    copies[doc_id] = data
                 continue
             if not compiled:
                 automaton.make_automaton()
                 compiled = True
             tokens = words(data)
+            copied = doc_id in copies and len(tokens) >= WINDOW
+            if copied and copies[doc_id] == "another":
+                rows.append((shard, doc_id, len(tokens), None, _digest(""), None, None, True))
+                continue
             text = " ".join(tokens)
             starts = hashes = None
             if len(automaton) and len(tokens) >= WINDOW:
@@ -117,8 +130,9 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     starts = np.flatnonzero(np.cumsum(edge)[:len(tokens) - WINDOW + 1])
                     hashes = run_hashes([w.encode("utf-8", "surrogatepass") for w in tokens], WINDOW)[0][starts].view(np.int64)
             touched = starts is not None and len(starts)
-            rows.append((doc, doc_id, len(tokens), text if touched else None, None if touched else _digest(text),
-                         starts if touched else None, hashes if touched else None))
+            rows.append((shard, doc_id, len(tokens), text if touched and not copied else None,
+                         _digest("") if copied else None if touched else _digest(text),
+                         starts if touched else None, hashes if touched else None, copied))
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
 
@@ -127,27 +141,63 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
+RESULT = ("doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, "
+          "kept_sha256 string")
+
+
+def _result(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.string()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                           ["doc_id", "n_words", "n_removed", "spans", "kept_sha256"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Cut each document; the recurring windows of its shard come before it."""
+    current, parts, recurring = None, [], None
+    for batch in small(batches, 5000):
+        shards, hashes = batch.column("shard").to_numpy(), batch.column("hash")
         rows = []
-        for doc_id, n, text, digest, starts in zip(*(c.to_pylist() for c in batch.columns)):
-            spans: list[dict[str, int]] = []
-            for s in sorted(starts or []):
-                if spans and s <= spans[-1]["end"]:
-                    spans[-1]["end"] = s + WINDOW
-                else:
-                    spans.append({"start": s, "end": s + WINDOW})
-            if text is not None:
-                tokens, kept, at = text.split(" "), [], 0
-                for span in spans:
-                    kept += tokens[at:span["start"]]
-                    at = span["end"]
-                digest = _digest(" ".join(kept + tokens[at:]))
-            rows.append((doc_id, n, sum(s["end"] - s["start"] for s in spans), spans, digest))
+        for shard in np.unique(shards).tolist():  # sorted, as the rows are
+            own = pa.array(shards == shard)
+            if shard != current:
+                current, parts, recurring = shard, [], None
+            parts.append(hashes.filter(own).drop_null().to_numpy())
+            docs = batch.filter(own)
+            docs = docs.filter(docs.column("hash").is_null())
+            for part in small([docs], 500):
+                if recurring is None:
+                    recurring, parts = np.sort(np.concatenate(parts)), []
+                for doc in part.to_pylist():
+                    rows.append(_cut(doc, recurring))
+        if rows:
+            yield _result(rows)
+
+
+def _cut(doc: dict, recurring: np.ndarray) -> tuple:
+    n = doc["n_words"]
+    if doc["copied"]:
+        return doc["doc_id"], n, n, [{"start": 0, "end": n}], doc["digest"]
+    tokens, spans, kept, end = doc["text"].split(" "), [], [], 0
+    hashes = np.array(doc["hashes"], np.int64)
+    place = np.minimum(np.searchsorted(recurring, hashes), max(0, len(recurring) - 1))
+    found = recurring[place] == hashes if len(recurring) else np.zeros(len(hashes), bool)
+    for s in np.array(doc["starts"])[found].tolist():
+        if spans and s <= end:
+            spans[-1]["end"] = s + WINDOW
+        else:
+            kept += tokens[end:s]
+            spans.append({"start": s, "end": s + WINDOW})
+        end = s + WINDOW
+    return doc["doc_id"], n, sum(s["end"] - s["start"] for s in spans), spans, _digest(" ".join(kept + tokens[end:]))
+
+
+def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents without recurring windows, and copies, which are nothing else."""
+    for batch in batches:
+        rows = [(d, n, n if copied else 0, [{"start": 0, "end": n}] if copied else [], digest) for d, n, copied, digest
+                in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_words", "copied", "digest")))]
         if rows:
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.string()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                  ["doc_id", "n_words", "n_removed", "spans", "kept_sha256"])
+            yield _result(rows)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -159,23 +209,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document.  Null texts have no words, and repeated rows are documents of their own.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SHARD_BYTES)).cast("int").alias("shard")
+    shard = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(1 + size // SHARD_BYTES)).cast("int").alias("shard")
     anchors = docs.select(shard, "text").mapInArrow(_anchors, "phrase binary, shard int, n bigint")
     total = F.sum("n").over(Window.partitionBy("phrase"))  # a row for each shard and batch at most
     confirmed = anchors.withColumn("total", total).where("total > 1").select("shard", "phrase").distinct()
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.md5("text").alias("digest")).where("digest is not null")
+    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = (texts.join(groups, "digest")
+              .select("doc_id", F.when(F.col("doc_id") == F.col("first"), "first").otherwise("another").alias("data")))
+
     rows = (confirmed.select("shard", F.lit(None).cast("bigint").alias("doc"), F.lit(None).cast("bigint").alias("doc_id"),
                              F.col("phrase").cast("string").alias("data"))
+            .union(copies.select(shard, F.lit(None).cast("bigint"), "doc_id", "data"))
             .union(docs.select(shard, F.lit(0).cast("bigint"), F.col("doc_id").cast("bigint"), "text")))
     located = (rows.repartition("shard").sortWithinPartitions("shard", F.col("doc").asc_nulls_first())
-               .mapInArrow(_locate, "doc bigint, doc_id bigint, n_words bigint, text string, digest string, "
-                                    "starts array<int>, hashes array<bigint>"))
-    located = stored(located.withColumn("doc", F.monotonically_increasing_id()), "passages")
-
-    windows = located.where("starts is not null").select("doc", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("doc", "w.*")
-    recurring = windows.groupBy("hashes").count().where("count > 1").select("hashes")
-    starts = windows.join(recurring, "hashes").groupBy("doc").agg(F.collect_list("starts").alias("found"))
-    return (located.drop("starts", "hashes").join(starts, "doc", "left")
-            .select("doc_id", "n_words", "text", "digest", "found")
-            .mapInArrow(_remove, "doc_id bigint, n_words bigint, n_removed bigint, "
-                                 "spans array<struct<start:bigint,end:bigint>>, kept_sha256 string"))
+               .mapInArrow(_locate, "shard int, doc_id bigint, n_words bigint, text string, digest string, "
+                                    "starts array<int>, hashes array<bigint>, copied boolean"))
+    located = stored(located, "passages")
+
+    # A window in very many documents is one row for each shard before its rows meet.
+    windows = located.where("starts is not null").select("shard", F.explode("hashes").alias("hash"))
+    counted = windows.groupBy("hash", "shard").agg(F.count("*").alias("n"))
+    recurring = (counted.withColumn("total", F.sum("n").over(Window.partitionBy("hash"))).where("total > 1")
+                 .select("shard", "hash"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in located.dtypes if c != "shard"]
+    touched = (recurring.select("shard", "hash", *nothing)
+               .union(located.where("starts is not null").select("shard", F.lit(None).cast("bigint"), *located.columns[1:])))
+    cut = (touched.repartition("shard").sortWithinPartitions("shard", F.col("hash").asc_nulls_last())
+           .mapInArrow(_remove, RESULT))
+    return cut.union(located.where("starts is null").mapInArrow(_untouched, RESULT))

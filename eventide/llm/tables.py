@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     after executors are lost.
     """
     path = fresh_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,3 +43,10 @@ def range_of(key: Column, splitters: list[int]) -> Column:
     below = lambda xs: F.size(F.filter(xs, lambda x: x <= key))
     block = below(firsts)
     return F.when(block == 0, 0).otherwise((block - 1) * step + below(F.get(table, block - 1)))
+
+
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

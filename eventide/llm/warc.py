@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import small, stored
 
 ARCHIVE_BYTES = 1 << 30      # an archive file ends after the record that passes this size
 BLOCK_ENTRIES = 3000         # index entries in a block, at least
@@ -79,7 +79,7 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
         store, path = _open_dir(folder)
         store.create_dir(path, recursive=True)
         out, name, at = None, "", 0
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for capture_id, url, payload, key, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None or at > ARCHIVE_BYTES:
