@@ -20,7 +20,7 @@ from eventide.plans.count_tables import add_counts, labelled, replace_counts
 from eventide.schemas import LOG_FIELDS
 from eventide.session import fresh_dir, stable_dir
 from eventide.sources.sinks import write_table
-from eventide.sources.streams import read_feed_stream
+from eventide.sources.streams import feed_identity, read_feed_stream
 from eventide.sources.tables import read_count_table
 from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, roll_over, run_once
@@ -32,13 +32,15 @@ from eventide.streaming.ingest import dedupe_records, read_ingested, start_inges
 INTAKE_LAYOUT = "intake-v1"
 
 # The application is stopped at this time and restarted as a new run.
+# Feed bytes that one micro-batch of the continuous ingest takes.
+STREAM_BYTES = 64 << 30
 RESTART_AT = "2026-03-01 12:00:00"
 
 
-def valid_stream(feed_stream: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
+def valid_stream(feed_stream: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decoded valid feed events (feed_seq, received_at, four fields)."""
     events = decode_feed(feed_stream).where("valid").select("feed_seq", "received_at", *LOG_FIELDS)
-    return dedupe_records(events, horizon) if dedupe else events
+    return dedupe_records(events) if dedupe else events
 
 
 def _finish(q) -> None:
@@ -112,8 +114,8 @@ def counter_totals_update(spark: SparkSession, root: str) -> DataFrame:
     return _persisted(spark, table, work, "event_counts")
 
 
-def _ingest(spark: SparkSession, root: str, work: str, files_per_trigger=None, stamp_on_arrival=False) -> DataFrame:
-    feed = read_feed_stream(spark, root, max_files_per_trigger=files_per_trigger)
+def _ingest(spark: SparkSession, root: str, work: str, bytes_per_trigger=None, stamp_on_arrival=False) -> DataFrame:
+    feed = read_feed_stream(spark, root, max_bytes_per_trigger=bytes_per_trigger)
     _finish(start_ingest(feed, f"{work}/intake", f"{work}/ckpt", stamp_on_arrival=stamp_on_arrival))
     return read_ingested(spark, f"{work}/intake")
 
@@ -125,12 +127,13 @@ def ingest_event_feed(spark: SparkSession, root: str) -> DataFrame:
     location, so running the job again over the same feed adds no rows and
     only new feed files are ingested.
     """
-    return _ingest(spark, root, stable_dir(spark, f"ingest_event_feed/{INTAKE_LAYOUT}", root))
+    return _ingest(spark, root, stable_dir(spark, f"ingest_event_feed/{INTAKE_LAYOUT}", feed_identity(spark, root)))
 
 
 def ingest_event_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The ingest as a stream, one micro-batch per feed file, resuming where it stopped."""
-    return _ingest(spark, root, stable_dir(spark, f"ingest_event_stream/{INTAKE_LAYOUT}", root), files_per_trigger=1)
+    """The ingest as a stream, in micro-batches of bounded size, resuming where it stopped."""
+    return _ingest(spark, root, stable_dir(spark, f"ingest_event_stream/{INTAKE_LAYOUT}", feed_identity(spark, root)),
+                   bytes_per_trigger=STREAM_BYTES)
 
 
 def ingest_stamped_on_arrival(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from eventide import schemas
 
+# Files are taken however long before the newest one they were last changed:
+# copies and backfills keep their old times.
+EVERY_AGE = "36500d"
+
 
 def read_table_stream(
     spark: SparkSession,
@@ -20,21 +24,26 @@ def read_table_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a folder of files as a stream with a declared schema.
 
     ``file_glob`` restricts the stream to matching file names, which lets one
-    table be streamed out of a folder that holds several.
+    table be streamed out of a folder that holds several.  Micro-batches can be
+    bounded by files or by bytes, not by both.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", EVERY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(path)
 
 
-def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw feed stored as ``<root>/event_feed.parquet``.
 
     Works both when that name is a folder that producers keep adding files to
@@ -45,11 +54,27 @@ def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     """
     path = f"{root.rstrip('/')}/event_feed.parquet"
     if is_directory(spark, path):
-        return read_table_stream(spark, path, schemas.FEED, None, max_files_per_trigger)
-    stream = read_table_stream(spark, root, schemas.FEED, "event_feed.parquet", max_files_per_trigger)
+        return read_table_stream(spark, path, schemas.FEED, None, max_files_per_trigger,
+                                 max_bytes_per_trigger=max_bytes_per_trigger)
+    stream = read_table_stream(spark, root, schemas.FEED, "event_feed.parquet", max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger)
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
+def feed_identity(spark: SparkSession, root: str) -> str:
+    """What a lasting ingest of the feed belongs to.
+
+    A folder keeps its identity as files are added.  A single file that is
+    written anew is another feed, so its size and time count too.
+    """
+    path = f"{root.rstrip('/')}/event_feed.parquet"
+    if is_directory(spark, path):
+        return path
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system."""
     jvm = spark.sparkContext._jvm

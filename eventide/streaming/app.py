@@ -58,9 +58,9 @@ class AppLayout:
 
 
 def start_ingest_stage(
-    feed_stream: DataFrame, layout: AppLayout, run: int, trigger: dict | None = None, horizon: str | None = None
+    feed_stream: DataFrame, layout: AppLayout, run: int, trigger: dict | None = None
 ) -> StreamingQuery:
-    return start_ingest(feed_stream, layout.intake(run), layout.checkpoint(run, "ingest"), trigger, horizon)
+    return start_ingest(feed_stream, layout.intake(run), layout.checkpoint(run, "ingest"), trigger)
 
 
 def start_count_stage(
@@ -106,10 +106,10 @@ def start_console_preview(
 
 
 def run_once(
-    spark: SparkSession, feed_stream: DataFrame, layout: AppLayout, run: int, horizon: str | None = None
+    spark: SparkSession, feed_stream: DataFrame, layout: AppLayout, run: int
 ) -> None:
     """Process everything available now through all queries, then stop."""
-    ingest = start_ingest_stage(feed_stream, layout, run, None, horizon)
+    ingest = start_ingest_stage(feed_stream, layout, run)
     ingest.awaitTermination()
     _raise(ingest)
     queries = start_count_stage(spark, layout, run, None)

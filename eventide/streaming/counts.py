@@ -93,18 +93,16 @@ def start_evicting_totals(
 ) -> StreamingQuery:
     """Total ``weight`` per ``key`` in state; the state is dropped at zero.
 
-    Rows of weight 0 never reach the state.  Each input partition first sums
-    its rows per key (vectorised, Arrow batches), so a hot key reaches its
-    stateful task as at most one row per partition per micro-batch.  A key
+    Rows of weight 0 never reach the state.  Each Arrow batch of
+    rows is first summed per key, so a hot key reaches its stateful task as at
+    most one row per batch.  A key
     returning to zero is written with count 0, which the reader drops.
     """
     # The two Python steps are closures so that they travel to executors by
     # value; executors need pandas but not this package.
-    def combine_per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if parts:
-            both = pd.concat(parts, ignore_index=True)
-            yield both.groupby("key", sort=False, dropna=False)["w"].sum().reset_index()
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.groupby("key", sort=False, dropna=False)["w"].sum().reset_index()
 
     def evolve(key, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = state.get[0] if state.exists else 0
@@ -117,7 +115,7 @@ def start_evicting_totals(
         yield pd.DataFrame({"key": [key[0]], "count": [total]})
 
     weighted = events.select(F.col(key).alias("key"), weight.cast("long").alias("w")).where(F.col("w") != 0)
-    combined = weighted.mapInPandas(combine_per_partition, "key string, w long")
+    combined = weighted.mapInPandas(combine, "key string, w long")
     totals = combined.groupBy("key").applyInPandasWithState(
         evolve, _KEYED, T.StructType([T.StructField("total", T.LongType())]), "update", GroupStateTimeout.NoTimeout
     )
@@ -318,7 +316,8 @@ def start_window_counts(
     them are dropped.  Records are de-duplicated within the same bound, after
     each task has dropped the copies among its own rows.
     """
-    marked = drop_local_copies(events).withWatermark(ts, lateness).dropDuplicates(["feed_seq", ts])
+    # Spark drops rows at the watermark itself; an event exactly that late still counts.
+    marked = drop_local_copies(events).withWatermark(ts, f"{lateness} 1 millisecond").dropDuplicates(["feed_seq", ts])
     counted = marked.groupBy(F.window(F.col(ts), length, slide).alias("w"), F.col("event_type").alias("key")).agg(
         F.count(F.lit(1)).cast("long").alias("count")
     )
@@ -355,11 +354,11 @@ def start_tick_counts(
     """
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        per_type = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-        labelled = per_type.select(F.current_timestamp().alias("batch_end"), "key", "count")
-        append_batch(labelled, out, run, batch_id, single_file=True)
+        per_type = batch.groupBy("batch_end", F.col("event_type").alias("key"))
+        append_batch(per_type.agg(F.count(F.lit(1)).cast("long").alias("count")), out, run, batch_id, single_file=True)
 
-    return _start(events, handler, checkpoint, {"processingTime": interval}, "append")
+    # In the stream's own plan this is the trigger's time, which a replay keeps.
+    return _start(events.withColumn("batch_end", F.current_timestamp()), handler, checkpoint, {"processingTime": interval}, "append")
 
 
 def read_tick_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -11,6 +11,10 @@ left off.  Readers of the folder see only committed files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,7 @@ from eventide import schemas
 from eventide.functions.stamp import time_uuid
 from eventide.operators.feed import decode_feed
 from eventide.schemas import LOG_FIELDS
+from eventide.sources.streams import read_table_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -34,32 +39,26 @@ def drop_local_copies(rows: DataFrame) -> DataFrame:
     one copy per batch to cross the shuffle.
     """
 
-    def drop(batches):
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_duplicates("feed_seq")
+            first = np.unique(batch.column("feed_seq").to_numpy(), return_index=True)[1]
+            yield batch.take(pa.array(first))
 
-    return rows.mapInPandas(drop, rows.schema)
+    return rows.mapInArrow(drop, rows.schema)
 
 
-def dedupe_records(decoded: DataFrame, horizon: str | None = None, local_first: bool = True) -> DataFrame:
+def dedupe_records(decoded: DataFrame, local_first: bool = True) -> DataFrame:
     """Keep one copy of every ``feed_seq`` across the whole stream.
 
-    Without ``horizon`` the state holds every ``feed_seq`` seen, which is exact
-    however far apart copies arrive.  With a horizon (say ``"24 hours"``) the
-    state is bounded by a watermark on ``received_at``: copies share their
-    ``received_at``, so a copy is dropped either as a duplicate or as late,
-    but a first delivery more than ``horizon`` behind the newest record is
-    dropped too, so the horizon must exceed the feed's worst lateness.
-    ``local_first`` drops copies inside each task before the shuffle (see
-    :func:`drop_local_copies`).
+    The state holds every ``feed_seq`` seen, which is exact however far apart
+    copies arrive, and grows with the feed.  ``local_first`` drops copies inside
+    each task before the shuffle (see :func:`drop_local_copies`).
     """
     rows = drop_local_copies(decoded) if local_first else decoded
-    if horizon is None:
-        return rows.dropDuplicates(["feed_seq"])
-    return rows.withWatermark("received_at", horizon).dropDuplicates(["feed_seq", "received_at"])
+    return rows.dropDuplicates(["feed_seq"])
 
 
-def intake_rows(feed_stream: DataFrame, horizon: str | None = None, stamp_on_arrival: bool = False) -> DataFrame:
+def intake_rows(feed_stream: DataFrame, stamp_on_arrival: bool = False) -> DataFrame:
     """Distinct feed records in the intake layout (see :data:`schemas.INTAKE`).
 
     Accepted rows carry the decoded, stamped event and no body; rejected rows
@@ -75,7 +74,7 @@ def intake_rows(feed_stream: DataFrame, horizon: str | None = None, stamp_on_arr
         *LOG_FIELDS,
         ok.alias("accepted"),
     )
-    distinct = dedupe_records(slim, horizon)
+    distinct = dedupe_records(slim)
     event_ts = F.current_timestamp() if stamp_on_arrival else F.col("received_at")
     accepted = F.col("accepted")
     stamped = distinct.withColumn("event_ts", F.when(accepted, event_ts))
@@ -88,11 +87,10 @@ def start_ingest(
     intake_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    horizon: str | None = None,
     stamp_on_arrival: bool = False,
 ) -> StreamingQuery:
     """Start the ingest query writing to ``intake_dir``."""
-    rows = intake_rows(feed_stream, horizon, stamp_on_arrival)
+    rows = intake_rows(feed_stream, stamp_on_arrival)
     return (
         rows.writeStream.format("parquet")
         .partitionBy("accepted")
@@ -116,14 +114,14 @@ def read_quarantine(spark: SparkSession, intake_dir: str) -> DataFrame:
     return read_intake(spark, intake_dir).where(~F.col("accepted")).select("feed_seq", "received_at", "payload")
 
 
-def read_log_stream(spark: SparkSession, intake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, intake_dir: str, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """The accepted events of an intake table, as a stream of new commits.
 
-    ``max_files_per_trigger`` caps how many committed files one micro-batch
-    takes, to bound batch size when a consumer catches up on a long backlog.
+    Either limit bounds a micro-batch when a consumer catches up on a long backlog.
     """
-    reader = spark.readStream.schema(schemas.INTAKE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(intake_dir)
+    stream = read_table_stream(spark, intake_dir, schemas.INTAKE, None, max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger)
     return stream.where(F.col("accepted")).select(*schemas.STAMPED.fieldNames())

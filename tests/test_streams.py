@@ -5,6 +5,7 @@ import os
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -304,24 +305,6 @@ def test_application_runs_continuously(spark, data_dir, scratch_dir):
     assert read_ingested(spark, layout.intake(1)).count() == len(valid)
 
 
-@pytest.mark.parametrize("horizon", ["48 hours", "1 second"])
-def test_bounded_dedupe_horizon(spark, data_dir, scratch_dir, horizon):
-    """A horizon wider than the feed's lateness is exact; a narrow one only drops late records."""
-    root = f"{data_dir}/odd"
-    valid = valid_events(root)
-    feed_dir = f"{scratch_dir}/feed/event_feed.parquet"
-    _write_split_feed(root, feed_dir, 4)
-    intake, ckpt = f"{scratch_dir}/intake", f"{scratch_dir}/ckpt"
-    q = start_ingest(read_feed_stream(spark, f"{scratch_dir}/feed", max_files_per_trigger=1), intake, ckpt, horizon=horizon)
-    q.awaitTermination()
-    seqs = [r.feed_seq for r in read_ingested(spark, intake).collect()]
-    assert len(seqs) == len(set(seqs)) and set(seqs) <= set(valid)
-    if horizon == "48 hours":
-        assert set(seqs) == set(valid)
-    else:
-        assert len(seqs) < len(valid)
-
-
 def test_console_preview_runs(spark, data_dir, scratch_dir):
     from eventide.streaming.app import start_console_preview
 
@@ -406,3 +389,64 @@ def test_empty_feed_leaves_the_stored_tables(spark, data_dir, scratch_dir):
     want = rows(labelled(stored))
     assert got == want
     assert read_ingested(spark, layout.intake(1)).count() == 0
+
+
+def _feed_file(path, seqs, when):
+    """Made-up valid events, one for each number, received at the given times."""
+    body = '{"customerId":"c","id":"i","eventType":"VIEW","staffId":""}'
+    table = pa.table({"feed_seq": pa.array(seqs, pa.int64()), "received_at": pa.array(when, pa.timestamp("us", "UTC")),
+                      "payload": [body] * len(seqs)})
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(table, path)
+
+
+NOON = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def test_files_of_any_age_are_ingested(spark, scratch_dir):
+    folder = f"{scratch_dir}/event_feed.parquet"
+    _feed_file(f"{folder}/a.parquet", [1], [NOON])
+
+    def ingest():
+        start_ingest(read_feed_stream(spark, scratch_dir), f"{scratch_dir}/intake", f"{scratch_dir}/ckpt").awaitTermination()
+        return sorted(r.feed_seq for r in read_ingested(spark, f"{scratch_dir}/intake").collect())
+
+    assert ingest() == [1]
+    _feed_file(f"{folder}/b.parquet", [2], [NOON])
+    os.utime(f"{folder}/b.parquet", (time.time() - 40 * 86400,) * 2)
+    assert ingest() == [1, 2]
+
+
+def test_a_rewritten_feed_file_is_a_new_feed(spark, scratch_dir):
+    path = f"{scratch_dir}/event_feed.parquet"
+    _feed_file(path, [1], [NOON])
+    assert streams.ingest_event_feed(spark, scratch_dir).count() == 1
+    _feed_file(path, [1, 2, 3], [NOON] * 3)
+    assert streams.ingest_event_feed(spark, scratch_dir).count() == 3
+
+
+def test_instants_survive_a_clock_change(spark, scratch_dir):
+    when = [dt.datetime(2026, 11, 1, hour, 30, tzinfo=dt.timezone.utc) for hour in (5, 6)]  # both 01:30 in New York
+    _feed_file(f"{scratch_dir}/event_feed.parquet", [1, 2], when)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = streams.ingest_event_stream(spark, scratch_dir).selectExpr("feed_seq", "unix_seconds(event_ts) s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.feed_seq: r.s for r in got} == {i + 1: int(w.timestamp()) for i, w in enumerate(when)}
+
+
+def test_an_event_exactly_at_the_lateness_bound_counts_after_a_restart(spark, scratch_dir):
+    folder = f"{scratch_dir}/event_feed.parquet"
+
+    def count():
+        events = streams.valid_stream(read_feed_stream(spark, scratch_dir), dedupe=False)
+        sc.start_window_counts(events, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+        return sum(r["count"] for r in sc.read_window_counts(spark, f"{scratch_dir}/out").collect())
+
+    _feed_file(f"{folder}/a.parquet", [1], [NOON])
+    assert count() == 2  # each event lies in two windows
+    _feed_file(f"{folder}/b.parquet", [2], [NOON])
+    assert count() == 4
+    _feed_file(f"{folder}/c.parquet", [3, 4], [NOON - dt.timedelta(hours=2), NOON - dt.timedelta(hours=3)])
+    assert count() == 6
