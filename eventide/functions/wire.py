@@ -5,7 +5,7 @@ exactly one JSON object with no repeated member name (at any depth) whose
 ``customerId``, ``id``, ``eventType`` and ``staffId`` members are JSON strings.
 Other members are ignored.
 
-Spark's ``try_parse_json`` is strict about the grammar (no single quotes, bare
+Spark's JSON parser, set up for variants, is strict about the grammar (no single quotes, bare
 names, NaN, leading zeros, bad escapes or raw control characters) and rejects
 repeated names, but it stops after the first value and ignores whatever text
 follows.  Text after the object is therefore caught by parsing the body twice,
@@ -29,6 +29,21 @@ WIRE_COLUMNS = tuple(zip(WIRE_FIELDS, LOG_FIELDS))
 
 _OPTS = {"ignoreNullFields": "false"}
 
+# Strict grammar, and room for ignored members of any length.  Nesting stays
+# bounded, since the parser recurses.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "2000",
+    "maxNumLen": "1000000000",
+    "maxStringLen": "2000000000",
+}
+
+
+def _parse(text: Column) -> Column:
+    """The text's first JSON value as a variant, or null if it is malformed."""
+    return F.from_json(text, "variant", _STRICT)
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,9 +65,9 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
     body = F.col(payload)
     parsed = df.withColumns(
         {
-            "__whole": F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull(),
+            "__whole": _parse(F.concat(F.lit("["), body, F.lit("]"))).isNotNull(),
             "__obj": F.variant_get(
-                F.try_parse_json(F.concat(F.lit('{"w":'), body, F.lit("}"))), "$.w", "variant"
+                _parse(F.concat(F.lit('{"w":'), body, F.lit("}"))), "$.w", "variant"
             ),
         }
     )

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("event_feed", "event_log", "log_changes", "event_counts", "running_count", "sliding_count")
+TABLES = ("event_feed", "event_log", "log_changes", "event_counts", "running_count", "sliding_count", "count_writes")
 
 
 def norm(value):
@@ -52,8 +52,9 @@ def strict_event(payload):
         raise ValueError(name)
 
     try:
-        obj = json.loads(payload, object_pairs_hook=no_repeats, parse_constant=no_constants)
-    except (ValueError, RecursionError):
+        obj = json.loads(payload, object_pairs_hook=no_repeats, parse_constant=no_constants,
+                         parse_int=len, parse_float=len)
+    except ValueError:
         return None
     if not isinstance(obj, dict):
         return None

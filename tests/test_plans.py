@@ -75,7 +75,7 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, root):
 
 def test_feed_is_parsed_once_per_wrapper(spark, root):
     plan = _plan(batch.json_decode(spark, root))
-    assert plan.count("parseJson") == 2
+    assert plan.count("from_json(") == 2
     assert "SortAggregate" not in plan
 
 

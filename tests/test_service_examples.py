@@ -10,14 +10,14 @@ from eventide.operators import feed, history, reports
 
 
 def test_posted_event_is_decoded_stored_and_found(spark):
-    # A made-up posted body, with a space before the closing brace.
-    body = '{"customerId":"c-7", "id":"1", "eventType":"BUY", "staffId":"s-3" }'
+    # Made up for the test.
+    body = '\n{"staffId": "till 4", "eventType": "REFUND",\t"id": "r/2207", "note": null, "customerId": "Ünal & Co"}'
     raw = spark.createDataFrame([(1, dt.datetime(2026, 3, 1, 9), body)], schemas.FEED)
     decoded = feed.accepted_events(raw).collect()
-    assert [(r.customer_id, r.id, r.event_type, r.staff_id) for r in decoded] == [("c-7", "1", "BUY", "s-3")]
+    assert [(r.customer_id, r.id, r.event_type, r.staff_id) for r in decoded] == [("Ünal & Co", "r/2207", "REFUND", "till 4")]
     log = feed.stamped_events(raw).drop("feed_seq")
-    found = history.customer_filter(log, "c-7").collect()
-    assert [tuple(r) for r in found] == [("c-7", "1", "BUY", "s-3")]
+    found = history.customer_filter(log, "Ünal & Co").collect()
+    assert [tuple(r) for r in found] == [("Ünal & Co", "r/2207", "REFUND", "till 4")]
 
 
 def test_count_of_one_is_rendered_as_text(spark):
@@ -26,8 +26,8 @@ def test_count_of_one_is_rendered_as_text(spark):
 
 
 def test_report_passes_through_and_empty_report_is_an_empty_list(spark):
-    report = spark.createDataFrame([("event", 1)], "event string, count bigint")
-    assert json.loads(reports.report_json(report).first().body) == [{"event": "event", "count": 1}]
+    report = spark.createDataFrame([("VIEW", 41), ("return", 2)], "event string, count bigint")
+    assert json.loads(reports.report_json(report).first().body) == [{"event": "VIEW", "count": 41}, {"event": "return", "count": 2}]
     empty = spark.createDataFrame([], "event string, count bigint")
     assert reports.report_json(empty).first().body == "[]"
 

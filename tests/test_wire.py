@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
+
 from eventide.functions.wire import decode_wire, encode_wire
 from tests.helpers import strict_event
 
@@ -84,3 +86,13 @@ def test_decode_is_two_parses_not_python(spark):
     df = decode_wire(spark.createDataFrame([(BASE,)], "payload string"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_ignored_members_may_be_long_or_deep(spark):
+    """Made-up bodies whose extra member is unusually large."""
+    extras = [F.concat(F.repeat(F.lit("["), 1200), F.repeat(F.lit("]"), 1200)), F.repeat(F.lit("1"), 1500),
+              F.concat(F.lit('"'), F.repeat(F.lit("x"), F.lit(20_100_000)), F.lit('"'))]
+    start = '{"customerId":"c","id":"i","eventType":"t","staffId":"s","more":'
+    for extra in extras:
+        body = F.concat(F.lit(start), F.when(F.col("id") >= 0, extra), F.lit("}"))
+        assert decode_wire(spark.range(1).select(body.alias("payload"))).select("valid").first().valid
