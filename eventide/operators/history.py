@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.wire import encode_wire_array
-from eventide.operators.ranking import DEFAULT_HOT_ROWS, DEFAULT_MAX_HOT_KEYS, split_row_number
+from eventide.operators.ranking import DEFAULT_HOT_ROWS, split_row_number
 from eventide.schemas import LOG_FIELDS, LOG_ORDER
 
 
@@ -65,7 +65,7 @@ def customer_events_sql(spark, log: DataFrame, customer: str, n: int = 5) -> Dat
 
 
 def customer_timeline(
-    log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+    log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
 ) -> DataFrame:
     """Every row numbered by its position in its customer's history.
 
@@ -74,7 +74,7 @@ def customer_timeline(
     """
     keyed = log.select("customer_id", *LOG_ORDER)
     numbered = split_row_number(
-        keyed, "customer_id", _order(False), "event_ts", "rn", hot_rows, max_hot_keys
+        keyed, "customer_id", _order(False), "event_ts", "rn", hot_rows
     )
     return numbered.select("customer_id", "event_uuid", "id", F.col("rn").cast("long").alias("rn"))
 

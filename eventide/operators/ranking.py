@@ -6,11 +6,9 @@ task.  :func:`split_row_number` cuts each hot key into consecutive time
 segments of the first ordering column, numbers rows within (key, segment) in
 parallel, and adds the row count of the key's earlier segments.
 
-Size bounds of the two broadcast tables: at most ``max_hot_keys`` hot keys,
-and, since a hot key with ``c`` rows gets ``ceil(c / hot_rows)`` segments, at
-most ``N / hot_rows + max_hot_keys`` segment offsets for ``N`` input rows.
-Segments are of equal time width, so a hot key whose rows bunch in time gives
-uneven segments; the numbering is exact either way.
+Segments end at quantiles of the key's own times, so they are about equal however
+its rows bunch.  Fewer than ``N / hot_rows`` keys of ``N`` rows can be hot; the
+planner chooses by size whether to broadcast what is known of them.
 """
 
 from __future__ import annotations
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is split across tasks.
 DEFAULT_HOT_ROWS = 2_000_000
-# At most this many of the largest keys are split.
-DEFAULT_MAX_HOT_KEYS = 1000
+# Segments of a hot key.
+SEGMENTS = 256
 
 
 def split_row_number(
@@ -31,7 +29,6 @@ def split_row_number(
     split_on: str,
     rn: str = "rn",
     hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Add ``rn``: the 1-based position of each row within its ``key``.
 
@@ -39,37 +36,23 @@ def split_row_number(
     (a timestamp), so that time segments are contiguous runs of the order.
     """
     us = F.unix_micros(F.col(split_on))
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(us).alias("__lo"), F.max(us).alias("__hi")
-    )
-    hot = (
-        stats.where(F.col("__n") > F.lit(hot_rows))
-        .orderBy(F.col("__n").desc())
-        .limit(max_hot_keys)
-        .select(
-            key,
-            "__lo",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.ceil(F.col("__n") / F.lit(hot_rows))),
-            ).alias("__width"),
-        )
-    )
-    segmented = df.join(F.broadcast(hot), key, "left").withColumn(
-        "__seg",
-        F.coalesce(F.floor((us - F.col("__lo")) / F.col("__width")), F.lit(0)).cast("long"),
-    )
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(hot_rows)).select(key)
+    quantiles = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    cuts = (df.select(key, us.alias("__us")).join(hot, key).groupBy(key)
+            .agg(F.percentile_approx("__us", quantiles, 10 * SEGMENTS).alias("__cuts")))
+    segment = F.size(F.filter("__cuts", lambda cut: cut < us))
+    segmented = df.join(cuts, key, "left").withColumn("__seg", F.when(F.col("__cuts").isNull(), 0).otherwise(segment))
     local = segmented.withColumn(
         "__local", F.row_number().over(Window.partitionBy(key, "__seg").orderBy(*order))
     )
     before = Window.partitionBy(key).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        segmented.where(F.col("__width").isNotNull())
+        segmented.where(F.col("__cuts").isNotNull())
         .groupBy(key, "__seg")
         .agg(F.count(F.lit(1)).alias("__size"))
         .select(key, "__seg", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     )
-    numbered = local.join(F.broadcast(offsets), [key, "__seg"], "left").withColumn(
+    numbered = local.join(offsets, [key, "__seg"], "left").withColumn(
         rn, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))
     )
-    return numbered.drop("__lo", "__width", "__seg", "__local", "__offset")
+    return numbered.drop("__cuts", "__seg", "__local", "__offset")

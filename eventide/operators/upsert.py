@@ -2,9 +2,10 @@
 
 A change replaces all non-key columns of its key (nulls included); among the
 changes of one key the greatest (written_at, change_seq) wins.  The latest
-change per key is found with an aggregate (partial per task), then merged with
-the log in one full outer join on (customer_id, event_uuid, id).  The key holds
-a UUID, so the join's hash partitioning is even however skewed customers are.
+change per key is found with an aggregate (partial per task).  The log's rows
+without a change are kept as they are, and the changes are added.  Few changes
+are broadcast, so the log isn't shuffled.  Otherwise the key, which holds a UUID,
+spreads the join evenly however skewed customers are.
 """
 
 from __future__ import annotations
@@ -29,13 +30,9 @@ def upsert_log(log: DataFrame, changes: DataFrame) -> DataFrame:
 
     Idempotent: applying the same changes to the output gives the output.
     """
-    new = latest_changes(changes).select(
-        *LOG_KEY, *[F.col(c).alias(f"__new_{c}") for c in _VALUES], F.lit(True).alias("__changed")
-    )
-    merged = log.join(new, list(LOG_KEY), "full_outer")
-    changed = F.coalesce(F.col("__changed"), F.lit(False))
-    values = {c: F.when(changed, F.col(f"__new_{c}")).otherwise(F.col(c)) for c in _VALUES}
-    return merged.select(*[values.get(c, F.col(c)).alias(c) for c in LOG.fieldNames()])
+    latest = latest_changes(changes)
+    kept = log.join(latest.select(*LOG_KEY), list(LOG_KEY), "left_anti")
+    return kept.select(*LOG.fieldNames()).unionByName(latest.select(*LOG.fieldNames()))
 
 
 def type_count_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
