@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.wire import encode_wire
-from eventide.operators import counts, feed, history, reports, upsert
-from eventide.plans.count_tables import add_counts
-from eventide.schemas import LOG, LOG_FIELDS
+from eventide.operators import audits, counts, feed, history, reports, upsert
+from eventide.plans.count_tables import add_counts, labelled
+from eventide.schemas import COUNT_WRITES, LOG, LOG_FIELDS
 from eventide.session import fresh_dir
 from eventide.sources.sinks import write_table
-from eventide.sources.tables import read_changes, read_count_table, read_feed, read_log, register_tables
+from eventide.sources.tables import read_changes, read_table, read_count_table, read_feed, read_log, register_tables
 
 # Parameters of the lookup jobs.
 DEFAULT_CUSTOMER = "anonymous"
@@ -195,3 +195,33 @@ def counter_totals_batch(spark: SparkSession, root: str) -> DataFrame:
     stored = read_count_table(spark, root, "event_counts")
     events = feed.accepted_events(read_feed(spark, root))
     return add_counts(stored, events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count")))
+
+
+def staff_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events per staff member; events without one form a group of their own."""
+    return read_log(spark, root).groupBy("staff_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def counter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The durable counter against the log, to find lost or twice-counted events."""
+    return audits.audit_counter(read_count_table(spark, root, "event_counts"), read_log(spark, root))
+
+
+def retried_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Events that a retried write stored twice, each with the row it repeats."""
+    return audits.retried_writes(read_log(spark, root))
+
+
+def counter_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """One new snapshot of the three count tables, with all micro-batch writes folded in.
+
+    The application goes on writing meanwhile: the snapshot is a new table, and
+    folding is exact for whatever writes it has read.
+    """
+    names = ("event_counts", "running_count", "sliding_count")
+    stored = labelled({n: read_count_table(spark, root, n) for n in names})
+    folded = audits.fold_counts(stored, read_table(spark, root, "count_writes", COUNT_WRITES))
+    # A file for each table and task at most, however many micro-batches wrote before.
+    path = write_table(folded.repartition("table_name", "event_type"), fresh_dir(spark, "counter_rollup"), ["table_name"])
+    return spark.read.schema("event_type string, count bigint, table_name string").parquet(path).select(
+        "table_name", "event_type", "count")

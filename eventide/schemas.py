@@ -59,6 +59,17 @@ COUNT_TABLE = T.StructType(
     ]
 )
 
+# What each micro-batch wrote to the count tables.
+COUNT_WRITES = T.StructType(
+    [
+        T.StructField("run", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
 # Accepted feed events after decoding and stamping.
 STAMPED = T.StructType(
     [
@@ -96,4 +107,5 @@ TABLE_SCHEMAS = {
     "event_counts": COUNT_TABLE,
     "running_count": COUNT_TABLE,
     "sliding_count": COUNT_TABLE,
+    "count_writes": COUNT_WRITES,
 }

@@ -92,8 +92,8 @@ def register_tables(spark: SparkSession, root: str, names=None, aliases: dict |
     for name in names or schemas.TABLE_SCHEMAS:
         try:
             df = read_table(spark, root, name)
-        except AnalysisException:
-            if names:
+        except AnalysisException as error:
+            if names or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             continue
         view = aliases.get(name, name)

@@ -25,6 +25,10 @@ JOB_SQL = {
     "sliding_count_table": "latest_closed_window_per_type",
     "running_count_evict": "net_purchases_per_customer",
     "event_log_upsert": "upserted_log",
+    "staff_counts": "events_per_staff_member",
+    "counter_audit": "counter_against_log",
+    "retried_writes": "repeated_writes",
+    "counter_rollup": "folded_count_tables",
 }
 
 
@@ -45,6 +49,6 @@ def test_customer_timeline_split_path_is_exact(spark, data_dir):
 
     root = f"{data_dir}/odd"
     log = read_log(spark, root)
-    got = customer_timeline(log, hot_rows=7, max_hot_keys=50)
+    got = customer_timeline(log, hot_rows=7)
     _, want = duck(root, load("customer_positions"))
     assert rows(got) == want

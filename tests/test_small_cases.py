@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.operators import counts, history, reports, upsert
 from eventide.plans.count_tables import add_counts, replace_counts
-from eventide.sources.tables import register_tables
+from eventide.sources.tables import read_log, register_tables
 from tests.helpers import rows
 
 T0 = dt.datetime(2024, 1, 1)
@@ -64,7 +64,7 @@ def test_hot_customer_split_matches_plain_numbering(spark):
     items += [("cold", s, f"v{s}", "1", "V", None) for s in range(5)]
     log = _log(spark, items)
     plain = history.customer_timeline(log, hot_rows=10**9)
-    split = history.customer_timeline(log, hot_rows=13, max_hot_keys=5)
+    split = history.customer_timeline(log, hot_rows=13)
     assert rows(plain) == rows(split)
     assert sorted(r.rn for r in split.where("customer_id = 'hot'").collect()) == list(range(1, 401))
 
@@ -120,7 +120,7 @@ def test_count_table_merges(spark):
 def test_register_tables(spark, data_dir):
     views = register_tables(spark, f"{data_dir}/sf0.001", aliases={"event_log": "events"})
     assert "events" in views and "event_feed" in views
-    assert spark.sql("select count(*) from events").first()[0] == spark.sql("select count(*) from events").first()[0]
+    assert spark.sql("select count(*) from events").first()[0] == read_log(spark, f"{data_dir}/sf0.001").count() > 0
     with pytest.raises(Exception):
         register_tables(spark, f"{data_dir}/sf0.001", names=["no_such_table"])
 
