@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from eventide.llm.tables import with_fields
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-RANKED_TOGETHER = 200_000  # documents of one length that one task numbers
+RANKED_TOGETHER = 20_000  # documents of one length that one task numbers: at most about 160 MB of ids
 
 
 class WordIds(dict):
@@ -201,7 +201,7 @@ def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # Rank among the items of a length.  Many items may share one length, so
     # they are numbered within buckets, and each bucket starts where the last ended.
-    buckets = 1 + sum(counts.values()) // RANKED_TOGETHER
+    buckets = 1 + max(counts.values(), default=0) // RANKED_TOGETHER
     row = F.xxhash64(*[F.col(f"`{c}`") for c in items.columns])
     keyed = items.withColumn("__row", row).withColumn("__bucket", F.pmod("__row", F.lit(buckets)))
     starts = (keyed.groupBy("length", "__bucket").count()
