@@ -34,9 +34,9 @@ WINDOW, PHRASE = 35, 8
 SHARD_BYTES = 8 << 20
 
 
-def words(text: str | None) -> list[str]:
-    """Runs of characters other than ASCII white space."""
-    return [w.decode("utf-8", "surrogatepass") for w in (text or "").encode("utf-8", "surrogatepass").split()]
+def words(text: str | None) -> list[bytes]:
+    """Runs of characters other than ASCII white space, in UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
 
 def _mix(a: np.ndarray, b: np.ndarray, salt: int) -> np.ndarray:
@@ -65,23 +65,35 @@ def run_hashes(tokens: list[bytes], *lengths: int) -> list[np.ndarray]:
     return out
 
 
+def least_places(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of each ``span`` neighbouring hashes lies, each place once."""
+    found, low = [], np.uint64((1 << 20) - 1)
+    for at in range(0, len(hashes) - span + 1, 1 << 16):
+        part = hashes[at:at + (1 << 16) + span - 1]
+        # With its place in the low bits, a hash still says where it was once it is the smallest.
+        least, width = part & ~low | np.arange(len(part), dtype=np.uint64), 1
+        while 2 * width <= span:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        rest = span - width
+        least = np.minimum(least[:len(least) - rest], least[rest:])
+        found.append((least & low).astype(np.int64) + at)
+    places = np.concatenate(found)  # in ascending order
+    return places[np.append(True, places[1:] != places[:-1])]
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(phrase, shard, occurrences) of the anchors in each batch of documents."""
     span = WINDOW - PHRASE + 1
     for batch in batches:
         shard_of = batch.column(0).to_pylist()
-        found: dict[tuple[int, bytes], set[tuple[int, int]]] = {}
         count: dict[tuple[int, bytes], int] = {}
         for i, text in enumerate(batch.column(1)):
-            tokens = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
+            tokens = words(text.as_py())
             if len(tokens) < WINDOW:
                 continue
             phrases, = run_hashes(tokens, PHRASE)
-            picked = set()
-            for at in range(0, len(phrases) - span + 1, 1 << 16):
-                view = np.lib.stride_tricks.sliding_window_view(phrases[at:at + (1 << 16) + span - 1], span)
-                picked.update((view.argmin(axis=1) + np.arange(at, at + len(view))).tolist())
-            for p in picked:
+            for p in least_places(phrases, span).tolist():
                 key = shard_of[i], b" ".join(tokens[p:p + PHRASE])
                 count[key] = count.get(key, 0) + 1
         if count:
@@ -114,31 +126,39 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = words(data)
             copied = doc_id in copies and len(tokens) >= WINDOW
             if copied and copies[doc_id] == "another":
-                rows.append((shard, doc_id, len(tokens), None, _digest(""), None, None, True))
+                rows.append((shard, doc_id, len(tokens), None, _digest(b""), None, None, True))
                 continue
-            text = " ".join(tokens)
+            joined = b" ".join(tokens)
+            text = joined.decode("utf-8", "surrogatepass")
             starts = hashes = None
             if len(automaton) and len(tokens) >= WINDOW:
-                ends = [end for end, _ in automaton.iter(f" {text} ")]
+                padded = f" {text} "
+                ends = [end for end, _ in automaton.iter(padded)]
                 if ends:
                     # an occurrence ends on the space after its last word
-                    stops = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1)
-                    first = np.searchsorted(stops, ends) - PHRASE + 1
+                    first = np.searchsorted(_spaces(padded)[1:], ends) - PHRASE + 1
                     edge = np.zeros(len(tokens) + WINDOW + 1, np.int64)
                     np.add.at(edge, np.maximum(0, first + PHRASE - WINDOW), 1)
                     np.add.at(edge, first + 1, -1)
                     starts = np.flatnonzero(np.cumsum(edge)[:len(tokens) - WINDOW + 1])
-                    hashes = run_hashes([w.encode("utf-8", "surrogatepass") for w in tokens], WINDOW)[0][starts].view(np.int64)
+                    hashes = run_hashes(tokens, WINDOW)[0][starts].view(np.int64)
             touched = starts is not None and len(starts)
             rows.append((shard, doc_id, len(tokens), text if touched and not copied else None,
-                         _digest("") if copied else None if touched else _digest(text),
+                         _digest(b"") if copied else None if touched else _digest(joined),
                          starts if touched else None, hashes if touched else None, copied))
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+def _digest(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
+
+
+def _spaces(text: str) -> np.ndarray:
+    """The places of the spaces, in code points."""
+    if text.isascii():
+        return np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+    return np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") == 32)
 
 
 RESULT = ("doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, "
@@ -167,28 +187,28 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in small([docs], 500):
                 if recurring is None:
                     recurring, parts = np.sort(np.concatenate(parts)), []
-                for doc in part.to_pylist():
-                    rows.append(_cut(doc, recurring))
+                texts = part.drop_columns(["starts", "hashes"]).to_pylist()
+                for doc, starts, own_hashes in zip(texts, part.column("starts"), part.column("hashes")):
+                    rows.append(_cut(doc, starts.values.to_numpy(), own_hashes.values.to_numpy(), recurring))
         if rows:
             yield _result(rows)
 
 
-def _cut(doc: dict, recurring: np.ndarray) -> tuple:
+def _cut(doc: dict, starts: np.ndarray, hashes: np.ndarray, recurring: np.ndarray) -> tuple:
     n = doc["n_words"]
     if doc["copied"]:
         return doc["doc_id"], n, n, [{"start": 0, "end": n}], doc["digest"]
     tokens, spans, kept, end = doc["text"].split(" "), [], [], 0
-    hashes = np.array(doc["hashes"], np.int64)
     place = np.minimum(np.searchsorted(recurring, hashes), max(0, len(recurring) - 1))
     found = recurring[place] == hashes if len(recurring) else np.zeros(len(hashes), bool)
-    for s in np.array(doc["starts"])[found].tolist():
+    for s in starts[found].tolist():
         if spans and s <= end:
             spans[-1]["end"] = s + WINDOW
         else:
             kept += tokens[end:s]
             spans.append({"start": s, "end": s + WINDOW})
         end = s + WINDOW
-    return doc["doc_id"], n, sum(s["end"] - s["start"] for s in spans), spans, _digest(" ".join(kept + tokens[end:]))
+    return doc["doc_id"], n, sum(s["end"] - s["start"] for s in spans), spans, _digest(" ".join(kept + tokens[end:]).encode("utf-8", "surrogatepass"))
 
 
 def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,9 +253,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     counted = windows.groupBy("hash", "shard").agg(F.count("*").alias("n"))
     recurring = (counted.withColumn("total", F.sum("n").over(Window.partitionBy("hash"))).where("total > 1")
                  .select("shard", "hash"))
-    nothing = [F.lit(None).cast(t).alias(c) for c, t in located.dtypes if c != "shard"]
+    # Lists are empty, not null: Spark takes far longer to hand batches with many null lists to Python.
+    nothing = [(F.array() if t.startswith("array") else F.lit(None)).cast(t).alias(c) for c, t in located.dtypes if c != "shard"]
     touched = (recurring.select("shard", "hash", *nothing)
                .union(located.where("starts is not null").select("shard", F.lit(None).cast("bigint"), *located.columns[1:])))
     cut = (touched.repartition("shard").sortWithinPartitions("shard", F.col("hash").asc_nulls_last())
            .mapInArrow(_remove, RESULT))
-    return cut.union(located.where("starts is null").mapInArrow(_untouched, RESULT))
+    untouched = located.where("starts is null").select("doc_id", "n_words", "copied", "digest")
+    return cut.union(untouched.mapInArrow(_untouched, RESULT))

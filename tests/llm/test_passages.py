@@ -1,7 +1,10 @@
 import hashlib
 from collections import Counter
 
-from eventide.llm.passages import WINDOW, repeated_passages
+import numpy as np
+import pytest
+
+from eventide.llm.passages import WINDOW, least_places, repeated_passages
 
 
 def expected(prose):
@@ -22,3 +25,11 @@ def test_removes_every_word_of_recurring_windows(prose, documents):
 
 def test_empty_table(nothing):
     assert repeated_passages(nothing).count() == 0
+
+
+@pytest.mark.parametrize("span,n", [(28, 28), (28, 70_000), (16, 90), (1, 5)])
+def test_least_places_are_those_of_every_window(span, n):
+    hashes = np.random.default_rng(span).integers(0, 1 << 63, n).astype(np.uint64)
+    hashes[n // 2:] = hashes[:n - n // 2]  # ties
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, span)
+    assert least_places(hashes, span).tolist() == sorted(set((windows.argmin(axis=1) + np.arange(len(windows))).tolist()))
