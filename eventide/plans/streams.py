@@ -21,19 +21,20 @@ from eventide.schemas import LOG_FIELDS
 from eventide.session import fresh_dir, stable_dir
 from eventide.sources.sinks import write_table
 from eventide.sources.streams import feed_identity, read_feed_stream
-from eventide.sources.tables import read_count_table
+from eventide.sources.tables import read_count_table, read_log
 from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, roll_over, run_once
-from eventide.streaming.ingest import dedupe_records, read_ingested, start_ingest
+from eventide.streaming.enrich import read_enriched, start_enrichment, stored_activity
+from eventide.streaming.ingest import dedupe_records, read_ingested, read_log_stream, start_ingest
 
 # Version of the ingest's output: bump it whenever the intake layout or the
 # decoding or stamping rules change, so a lasting ingest folder made under
 # older rules is never resumed.
 INTAKE_LAYOUT = "intake-v1"
 
-# The application is stopped at this time and restarted as a new run.
-# Feed bytes that one micro-batch of the continuous ingest takes.
+# Stored bytes that one micro-batch of the continuous ingest or of the application takes.
 STREAM_BYTES = 64 << 30
+# The application is stopped at this time and restarted as a new run.
 RESTART_AT = "2026-03-01 12:00:00"
 
 
@@ -141,6 +142,16 @@ def ingest_stamped_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, fresh_dir(spark, "ingest_stamped_on_arrival"), stamp_on_arrival=True)
 
 
+def enrich_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid feed event with what the log already holds of its customer."""
+    work = fresh_dir(spark, "enrich_event_stream")
+    _ingest(spark, root, work, STREAM_BYTES)
+    activity = _persisted(spark, stored_activity(read_log(spark, root)), work, "activity")
+    events = read_log_stream(spark, f"{work}/intake", max_bytes_per_trigger=STREAM_BYTES)
+    _finish(start_enrichment(events, activity, f"{work}/out", f"{work}/ckpt-enriched"))
+    return read_enriched(spark, f"{work}/out")
+
+
 def processing_time_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per type per micro-batch cut by the clock every 5 seconds."""
     work = fresh_dir(spark, "processing_time_counts")
@@ -165,7 +176,7 @@ def _written_tables(spark: SparkSession, layout: AppLayout, root: str, names) ->
 def event_stream_app(spark: SparkSession, root: str) -> DataFrame:
     """One run of the whole application; the three count tables it leaves."""
     layout = AppLayout(fresh_dir(spark, "event_stream_app"))
-    run_once(spark, read_feed_stream(spark, root), layout, run=1)
+    run_once(spark, read_feed_stream(spark, root, max_bytes_per_trigger=STREAM_BYTES), layout, 1, STREAM_BYTES)
     return _written_tables(spark, layout, root, ("event_counts", "running_count", "sliding_count"))
 
 
@@ -173,7 +184,8 @@ def restart_new_run(spark: SparkSession, root: str, restart_at: str = RESTART_AT
     """Run 1 takes events before ``restart_at``; run 2, with fresh state, the rest."""
     layout = AppLayout(fresh_dir(spark, "restart_new_run"))
     cut = utc_timestamp(restart_at)
-    run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") < cut), layout, run=1)
-    run_once(spark, read_feed_stream(spark, root).where(F.col("received_at") >= cut), layout, run=2)
+    feed = read_feed_stream(spark, root, max_bytes_per_trigger=STREAM_BYTES)
+    run_once(spark, feed.where(F.col("received_at") < cut), layout, 1, STREAM_BYTES)
+    run_once(spark, feed.where(F.col("received_at") >= cut), layout, 2, STREAM_BYTES)
     return _written_tables(spark, layout, root, ("event_counts", "running_count"))
 

@@ -69,14 +69,18 @@ def start_count_stage(
     run: int,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the two count queries over the log.
 
+    Each micro-batch is cached while its results are written, so bound it by
+    one of the limits where a long backlog can build up.
+
     One stateless query writes the counter increments, the preview and the
     latest windows from each micro-batch; the other keeps running counts in
     the state store.
     """
-    log = read_log_stream(spark, layout.intake(run), max_files_per_trigger)
+    log = read_log_stream(spark, layout.intake(run), max_files_per_trigger, max_bytes_per_trigger)
     return [
         sc.start_batch_tables(
             log, layout.increments, layout.sliding, layout.checkpoint(run, "batch_tables"), run, trigger,
@@ -106,13 +110,17 @@ def start_console_preview(
 
 
 def run_once(
-    spark: SparkSession, feed_stream: DataFrame, layout: AppLayout, run: int
+    spark: SparkSession, feed_stream: DataFrame, layout: AppLayout, run: int, max_bytes_per_trigger: int | None = None
 ) -> None:
-    """Process everything available now through all queries, then stop."""
+    """Process everything available now through all queries, then stop.
+
+    ``max_bytes_per_trigger`` bounds the count queries' micro-batches; the
+    feed stream carries its own limit.
+    """
     ingest = start_ingest_stage(feed_stream, layout, run)
     ingest.awaitTermination()
     _raise(ingest)
-    queries = start_count_stage(spark, layout, run, None)
+    queries = start_count_stage(spark, layout, run, max_bytes_per_trigger=max_bytes_per_trigger)
     for q in queries:
         q.awaitTermination()
         _raise(q)

@@ -15,9 +15,11 @@ from eventide.plans import batch, streams
 from eventide.plans.count_tables import labelled
 from eventide.sources.sinks import append_batch
 from eventide.sources.streams import read_feed_stream
+from eventide.sources.tables import read_log
 from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, count_tables, run_once
-from eventide.streaming.ingest import read_ingested, read_quarantine, start_ingest
+from eventide.streaming.enrich import read_enriched, start_enrichment, stored_activity
+from eventide.streaming.ingest import read_ingested, read_log_stream, read_quarantine, start_ingest
 from tests.helpers import read_duck, rows, strict_event, valid_events, feed_records
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -189,6 +191,30 @@ def test_split_feed_restart_and_replay(spark, data_dir, scratch_dir):
     assert preview == rows(batch.batch_preview(spark, root))
 
 
+def _with_activity(root, valid):
+    history = {}
+    for (customer, at, *_), n in read_duck(root, "event_log").items():
+        count, last = history.get(customer, (0, at))
+        history[customer] = count + n, max(last, at)
+    return Counter((seq, *v[1:], *history.get(v[1], (0, None))) for seq, v in valid.items())
+
+
+def test_events_get_their_customers_activity(spark, case):
+    root, valid = case
+    assert rows(streams.enrich_event_stream(spark, root)) == _with_activity(root, valid)
+
+
+def test_enrichment_resumes_where_it_stopped(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    activity = stored_activity(read_log(spark, root))
+    for upto in (2, 5, 5):  # the last start finds nothing new
+        _write_split_feed(root, f"{scratch_dir}/feed/event_feed.parquet", 5, upto)
+        start_ingest(read_feed_stream(spark, f"{scratch_dir}/feed"), f"{scratch_dir}/in", f"{scratch_dir}/c1").awaitTermination()
+        events = read_log_stream(spark, f"{scratch_dir}/in", max_files_per_trigger=3)
+        start_enrichment(events, activity, f"{scratch_dir}/out", f"{scratch_dir}/c2").awaitTermination()
+    assert rows(read_enriched(spark, f"{scratch_dir}/out")) == _with_activity(root, valid_events(root))
+
+
 def test_ingest_rerun_adds_nothing(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
     intake, ckpt = f"{scratch_dir}/intake", f"{scratch_dir}/ckpt"
