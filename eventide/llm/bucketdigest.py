@@ -19,6 +19,7 @@ from eventide.llm.tables import range_of, small
 
 BUCKETS = 256
 RANGE_BYTES, MOST_RANGES = 16 << 20, 10_000
+NO_ID = -1 << 63  # stands for a null id
 _CHUNK = 1 << 20
 _LENGTH_STEP = np.log(1.25)
 
@@ -67,10 +68,12 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """Digest every document, an edited copy of it, and compare both with it.
 
     The edited copy ends with the beginning of the next document by ``doc_id``
-    (after the last comes the first).  Null texts count as empty.  The likeness
+    (after the last comes the first).  Null texts count as empty.  Rows without an
+    id come first, and rows that share one follow each other by text.  The likeness
     of the next document shows what unrelated texts score.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     n = min(MOST_RANGES, 1 + (size or 0) // RANGE_BYTES)
     cuts = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 10 * n)).first()[0] if n > 1 else []
@@ -83,10 +86,10 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     places = F.array(F.struct("range", F.lit(0).alias("borrowed")), F.struct(F.col("owner").alias("range"), F.lit(1).alias("borrowed")))
     rows = (ranged.join(F.broadcast(after), "doc_id", "left").withColumn("at", F.explode(places))
             .select("at.*", "doc_id", "text").where("range is not null")
-            .repartition("range").sortWithinPartitions("range", "borrowed", "doc_id"))
+            .repartition("range").sortWithinPartitions("range", "borrowed", "doc_id", "text"))
     schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
-    return rows.mapInArrow(_compare, schema)
+    return rows.mapInArrow(_compare, schema).withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

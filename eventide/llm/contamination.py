@@ -52,7 +52,7 @@ class PhraseIndex:
         row = bwt
         for level in reversed(range(self.levels)):
             bit = (row >> level) & 1
-            self.ones.append(np.concatenate([[0], np.cumsum(bit)]))
+            self.ones.append(np.concatenate([[0], np.cumsum(bit)]).astype(np.int32))  # a batch is far smaller than that
             self.zeros.append(len(bit) - int(bit.sum()))
             row = np.concatenate([row[bit == 0], row[bit == 1]])
         kept = order % self.STEP == 0

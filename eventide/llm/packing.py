@@ -19,13 +19,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm.tables import with_fields
-
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 RANKED_TOGETHER = 20_000  # documents of one length that one task numbers: at most about 160 MB of ids
 
@@ -212,18 +211,16 @@ def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
               .join(starts, ["length", "__bucket"])
               .withColumn("__rank", F.col("__before") + F.col("__rank") - 1))
 
-    names, width = items.columns, 1 << 40
+    width = 1 << 40
     keys = runs[:, 0] * width + runs[:, 1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length = batch.column("length").to_numpy(zero_copy_only=False).astype(np.int64)
-            rank = batch.column("__rank").to_numpy(zero_copy_only=False).astype(np.int64)
-            run = runs[np.searchsorted(keys, length * width + rank, "right") - 1]
-            nth = rank - run[:, 1]
-            yield pa.record_batch([*batch.columns[:len(names)], pa.array(run[:, 2] + nth // run[:, 3]),
-                                   pa.array(run[:, 4] + nth % run[:, 3] * length)],
-                                  [*names, "sequence_id", "offset"])
-
-    schema = with_fields(items, "sequence_id bigint, offset bigint")
-    return ranked.select(*[F.col(f"`{c}`") for c in names], "__rank").mapInArrow(place, schema)
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
+        run = runs[np.searchsorted(keys, length * width + rank, "right") - 1]
+        nth = rank - run[:, 1]
+        return pd.DataFrame({"sequence_id": run[:, 2] + nth // run[:, 3], "offset": run[:, 4] + nth % run[:, 3] * length})
+
+    # Only lengths and ranks go to Python; the ids stay where they are.
+    place = F.pandas_udf(place, "sequence_id bigint, offset bigint")
+    return (ranked.withColumn("__place", place("length", "__rank"))
+            .select(*[F.col(f"`{c}`") for c in items.columns], "__place.sequence_id", "__place.offset"))

@@ -104,28 +104,33 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document the windows with a confirmed phrase.
 
-    A shard's phrases, and which of its documents have copies, come before its documents.
+    A shard's phrases (``kind`` 0) come before its documents (3), as do the digests of
+    documents with copies: of those counted for all their copies (1) and of the others (2).
     """
     schema = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("text", pa.string()),
                         ("digest", pa.string()), ("starts", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("copied", pa.bool_())])
     current, automaton, compiled, copies = None, ahocorasick.Automaton(), False, {}
     for batch in small(batches):
         rows = []
-        for shard, doc, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
+        for shard, kind, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
             if shard != current:
                 current, automaton, compiled, copies = shard, ahocorasick.Automaton(), False, {}
-            if doc is None:
-                if doc_id is None:
-                    automaton.add_word(f" {data} ", 0)
-                else:
-                    copies[doc_id] = data
+            if kind == 0:
+                automaton.add_word(f" {data} ", 0)
+            if kind in (1, 2):
+                copies.setdefault(doc_id, {})[data] = kind
+            if kind < 3:
                 continue
             if not compiled:
                 automaton.make_automaton()
                 compiled = True
             tokens = words(data)
-            copied = doc_id in copies and len(tokens) >= WINDOW
-            if copied and copies[doc_id] == "another":
+            copy = 0
+            if doc_id in copies and len(tokens) >= WINDOW:
+                # rows may share an id, so it takes the text to tell
+                copy = copies[doc_id].get(hashlib.md5(data.encode("utf-8", "surrogatepass")).hexdigest(), 0)
+            copied = copy > 0
+            if copy == 2:
                 rows.append((shard, doc_id, len(tokens), None, _digest(b""), None, None, True))
                 continue
             joined = b" ".join(tokens)
@@ -237,13 +242,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.md5("text").alias("digest")).where("digest is not null")
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = (texts.join(groups, "digest")
-              .select("doc_id", F.when(F.col("doc_id") == F.col("first"), "first").otherwise("another").alias("data")))
+              .select("doc_id", F.when(F.col("doc_id").eqNullSafe(F.col("first")), 1).otherwise(2).alias("kind"), "digest"))
 
-    rows = (confirmed.select("shard", F.lit(None).cast("bigint").alias("doc"), F.lit(None).cast("bigint").alias("doc_id"),
+    rows = (confirmed.select("shard", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("doc_id"),
                              F.col("phrase").cast("string").alias("data"))
-            .union(copies.select(shard, F.lit(None).cast("bigint"), "doc_id", "data"))
-            .union(docs.select(shard, F.lit(0).cast("bigint"), F.col("doc_id").cast("bigint"), "text")))
-    located = (rows.repartition("shard").sortWithinPartitions("shard", F.col("doc").asc_nulls_first())
+            .union(copies.select(shard, "kind", "doc_id", "digest"))
+            .union(docs.select(shard, F.lit(3), F.col("doc_id").cast("bigint"), "text")))
+    located = (rows.repartition("shard").sortWithinPartitions("shard", "kind")
                .mapInArrow(_locate, "shard int, doc_id bigint, n_words bigint, text string, digest string, "
                                     "starts array<int>, hashes array<bigint>, copied boolean"))
     located = stored(located, "passages")

@@ -24,14 +24,15 @@ def assign_shards(records: DataFrame, shards: int, key: str, size: str, tie: str
     Shards hold equal sums of ``size`` (positive, not null), up to one record.
     Records with equal ``key`` (a bigint spread over its whole range, such as a
     hash) lie together, except where a shard ends among them; ``tie`` orders
-    them.  Columns named ``shard`` or ``slot`` are replaced.  ``records`` is
+    them.  Null keys come first.  Columns named ``shard`` or ``slot`` are replaced.  ``records`` is
     read several times, so it should be a stored table.  No rows, no shards.
     """
     records = records.drop("shard", "slot")
     total = records.agg(F.sum(size)).first()[0] or 0
     rate = RANGES * PER_RANGE / max(total, 1)
     draws = F.floor(F.col(size) * rate + F.rand(seed)).cast("int")  # its expectation is size * rate
-    sample = sorted(k for k, n in records.select(key, draws.alias("n")).where("n > 0").collect() for _ in range(n))
+    drawn = records.select(F.col(key).alias("k"), draws.alias("n")).where("n > 0 and k is not null")
+    sample = sorted(k for k, n in drawn.collect() for _ in range(n))
     splitters = sorted({sample[i * len(sample) // RANGES] for i in range(1, RANGES)}) if sample else []
 
     ranged = records.withColumn("__range", range_of(F.col(key), splitters))

@@ -87,6 +87,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``simhash`` and ``component_id``, the smallest id of the linked documents.
 
     Null and empty texts have fingerprint zero and are linked like any others.
+    Null ids are passed over when the smallest is sought.
     Equal fingerprints are one node, however many documents share them.
     """
     prints = stored(fingerprints(docs), "simhash")
@@ -102,7 +103,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document, that with the smallest id, of every group of near-duplicates.
 
-    Of rows that repeat a ``doc_id`` all stay.
+    Of rows that repeat a ``doc_id`` all stay, and so do rows without one.
     """
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

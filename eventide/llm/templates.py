@@ -52,7 +52,8 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
 
     Adds ``n_lines`` and ``n_dropped`` (replacing columns of those names).  Null
     texts stay null with no lines.  Blank lines are never boilerplate.  A document
-    that is all boilerplate keeps an empty text.
+    that is all boilerplate keeps an empty text.  Rows without a ``doc_id`` count
+    towards the templates but keep their text.
     """
     docs = docs.drop("n_lines", "n_dropped")
     lines = docs.where("text is not null").select("doc_id", _lines(F.col("text")).alias("lines"))

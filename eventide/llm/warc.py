@@ -47,13 +47,13 @@ def _open_dir(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
-def _record(capture_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(capture_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record.  A revisit keeps the HTTP headers and points to the record with its payload."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:capture:{capture_id}>", f"WARC-Date: {date}",
+            f"WARC-Record-ID: <urn:capture:{'' if capture_id is None else capture_id}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {' '.join(url.split())}", f"WARC-Payload-Digest: sha1:{digest}"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:capture:{refers_to}>",
@@ -62,18 +62,27 @@ def _record(capture_id: int, url: str, payload: bytes, digest: str, refers_to: i
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _places(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                           ["capture_id", "url_key", "archive", "offset", "length"])
+
+
 def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``captures`` (``capture_id``, ``url``, ``payload`` text) to archives in ``folder``.
 
     Returns where each record lies.  Of captures with equal payloads the one with
-    the smallest id holds the payload and the others refer to it.  A null url or
-    payload counts as empty.  Other columns are ignored.
+    the smallest id holds the payload and the others refer to it.  Captures that
+    repeat that id, or have none, hold theirs too.  A null url or payload counts as
+    empty.  Other columns are ignored.
     """
     captures = captures.select("capture_id", F.coalesce("url", F.lit("")).alias("url"),
                                F.coalesce(F.col("payload"), F.lit("")).alias("payload"))
-    digests = captures.select("capture_id", F.unhex(F.sha1("payload")).alias("digest"))
+    digest = F.unhex(F.sha1("payload")).alias("digest")
+    digests = captures.select("capture_id", digest)
     firsts = digests.groupBy("digest").agg(F.min("capture_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("capture_id > refers_to").select("capture_id", "refers_to")
+    revisits = (digests.join(firsts, "digest").where("capture_id > refers_to")
+                .select("capture_id", "digest", "refers_to").distinct())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _open_dir(folder)
@@ -95,12 +104,11 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
                 rows.append((capture_id, key, name, at, len(member)))
                 at += len(member)
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)],
-                                      ["capture_id", "url_key", "archive", "offset", "length"])
+                yield _places(rows)
         if out is not None:
             out.close()
 
-    rows = (captures.join(revisits, "capture_id", "left")
+    rows = (captures.select("*", digest).join(revisits, ["capture_id", "digest"], "left")
             .select("capture_id", "url", "payload", url_key(F.col("url")).alias("url_key"), "refers_to"))
     return stored(rows.mapInArrow(write, PLACE), "warc-records")
 
@@ -181,8 +189,7 @@ def locate(keys: DataFrame, folder: str, directory: list[tuple[str, str, str, in
                 for e in block[bisect.bisect_left(names, key):bisect.bisect_right(names, key)]:
                     rows.append((e[1], e[0], *e[2:]))
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)],
-                                      ["capture_id", "url_key", "archive", "offset", "length"])
+                yield _places(rows)
 
     return (keys.select("url_key").mapInArrow(blocks, "url_key string, block bigint")
             .repartition("block").sortWithinPartitions("block", "url_key").mapInArrow(search, PLACE))
@@ -195,7 +202,8 @@ def parse_record(data: bytes) -> tuple:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(dict(x.split(": ", 1) for x in http.decode().split("\r\n")[1:])["Content-Length"])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    number = lambda name: int(fields[name].removeprefix("<urn:capture:").removesuffix(">"))
+    ids = {k: v.removeprefix("<urn:capture:").removesuffix(">") for k, v in fields.items()}
+    number = lambda name: int(ids[name]) if ids[name] else None
     if fields["WARC-Type"] == "revisit":
         return number("WARC-Record-ID"), fields["WARC-Target-URI"], "revisit", number("WARC-Refers-To"), digest, size, None
     if len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
