@@ -36,7 +36,7 @@ class WordIds(dict):
     of its words in a row, and a word's ids are looked up once per worker.
     """
 
-    LIMIT = 400_000  # words remembered before starting over, about 100 MB
+    LIMIT = 200_000  # words remembered before starting over, about 70 MB
 
     def __init__(self, vocabulary: str):
         super().__init__()

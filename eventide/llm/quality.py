@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import small
+
 SHRINKAGE = 0.1
 _UPPER, _LOWER, _DIGIT = slice(65, 91), slice(97, 123), slice(48, 58)
 _SYMBOLS = [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,;:?'\"-()"]
@@ -159,7 +161,7 @@ def keep_good(docs: DataFrame, model: Discriminant | None, threshold: float) ->
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             x = np.array([statistics(t.as_py()) for t in batch.column(at)]).reshape(-1, WIDTH)
             yield batch.filter(pa.array(model.score(x) >= threshold))
 
