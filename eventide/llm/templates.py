@@ -6,9 +6,11 @@ digit is one at once.  In a leaf of the tree, the lines that agree with its most
 common token at most positions share one template, and the other positions are
 its wildcards.
 
-A template is boilerplate if it turns up in several different surroundings.
-Copies of a document repeat its lines between the same neighbours, so copies
-alone never make a line boilerplate.
+A template is boilerplate if several different documents hold it.  Exact and near
+copies of a document count as one, so copies alone never make a line boilerplate.
+Near copies share most of their phrases.  Each document has several keys, made of
+the phrases that come first in several fixed orders, and documents that share a
+key are linked.
 """
 
 from __future__ import annotations
@@ -16,12 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.components import connected_components
 from eventide.llm.tables import stored
 
 LEADING = 3          # leading tokens that choose a leaf
 AGREEMENT = 0.7      # share of a line's tokens that must be the leaf's common ones
-SURROUNDINGS = 5     # different pairs of neighbouring lines a boilerplate template has
-VARIETY = 0.3        # and at least so many for each of its documents
+DOCUMENTS = 5        # different documents that hold a boilerplate template
+VARIETY = 0.3        # and at least so many for each line that has it
+KEYS = 12            # keys by which near copies find each other
+ORDERS = 6           # orders of phrases that make up a key
 
 
 def _masked(line: Column) -> Column:
@@ -40,11 +45,21 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda x: _masked(x))
 
 
+def _originals(sketches: DataFrame) -> DataFrame:
+    """(node, root): the ``copy`` that stands for each one with near copies, given their ``phrases``."""
+    order = lambda n: F.lit((n * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63)
+    first = lambda n: F.array_min(F.transform("phrases", lambda x: x.bitwiseXOR(order(n))))
+    keys = F.array(*[F.xxhash64(*[first(k * ORDERS + n + 1) for n in range(ORDERS)]) for k in range(KEYS)])
+    keyed = stored(sketches.select("copy", F.posexplode(keys).alias("k", "key")), "copy-keys")
+    shared = keyed.groupBy("k", "key").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).where("a < b").drop("b")
+    return connected_components(keyed.join(shared, ["k", "key"]).where("a < copy").select("a", "copy"))
+
+
 def _common(seen: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` in enough different surroundings, given a row per document and value."""
-    places = seen.groupBy(key, "around").agg(F.count("*").alias("n"))
-    return (places.groupBy(key).agg(F.count("*").alias("places"), F.sum("n").alias("docs"))
-            .where((F.col("places") >= SURROUNDINGS) & (F.col("places") >= VARIETY * F.col("docs"))).select(key))
+    """Values of ``key`` in enough different documents, given a row per line."""
+    places = seen.groupBy(key, "original").agg(F.count("*").alias("n"))
+    return (places.groupBy(key).agg(F.count("*").alias("places"), F.sum("n").alias("lines"))
+            .where((F.col("places") >= DOCUMENTS) & (F.col("places") >= VARIETY * F.col("lines"))).select(key))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
@@ -56,14 +71,15 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     towards the templates but keep their text.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    lines = docs.where("text is not null").select("doc_id", _lines(F.col("text")).alias("lines"))
-    hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    near = lambda i: F.coalesce(F.get("hashes", i), F.lit(0))
-    parsed = (lines.withColumn("hashes", hashes)
-              .select("doc_id", F.explode(F.transform("lines", lambda x, i: F.struct(
-                  F.get("hashes", i).alias("template"), _leaf(x).alias("leaf"),
-                  F.xxhash64(near(i - 1), near(i + 1)).alias("around"), (x == "").alias("blank")))).alias("l"))
-              .select("doc_id", "l.*").where("not blank").drop("blank"))
+    texts = docs.where("text is not null").withColumn("copy", F.xxhash64("text"))
+    phrases = F.transform(F.array_remove(F.split("text", r"[\n.,;:!?]"), ""), lambda x: F.xxhash64(x))
+    originals = _originals(texts.select("copy", phrases.alias("phrases")))
+    lines = F.filter(_lines(F.col("text")), lambda x: x != "")
+    hashed = texts.select("doc_id", "copy", F.transform(lines, lambda x: F.struct(
+        F.xxhash64(x).alias("template"), _leaf(x).alias("leaf"))).alias("lines"))
+    parsed = (hashed.join(originals, F.col("copy") == F.col("node"), "left")
+              .select("doc_id", F.coalesce("root", "copy").alias("original"), F.explode("lines").alias("l"))
+              .select("doc_id", "original", "l.*"))
     parsed = stored(parsed, "line-templates")
     exact = _common(parsed, "template")
 

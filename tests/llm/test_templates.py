@@ -25,6 +25,22 @@ def test_drops_templates_and_keeps_copies(spark):
     assert (got[200].text, got[200].n_lines, got[201].text, got[202].text) == (None, 0, "", "\n\n")
 
 
+def made_up_line(rng, words):
+    return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(words))
+
+
+def texts_after(spark, rows):
+    return {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+
+
+def test_whole_blocks_go(spark):
+    rng = random.Random(8)
+    block = [made_up_line(rng, 3) for _ in range(5)]
+    bodies = {i: [made_up_line(rng, 9) for _ in range(8)] for i in range(20)}
+    got = texts_after(spark, [(i, "\n".join(body + block)) for i, body in bodies.items()])
+    assert got == {i: "\n".join(body) for i, body in bodies.items()}
+
+
 def test_only_very_short_lines_recur_in_prose(documents, prose):
     got = {r.doc_id: r.text for r in drop_boilerplate(documents).collect()}
     for i, text in prose:
