@@ -24,7 +24,6 @@ from eventide.llm.tables import stored
 LEADING = 3          # leading tokens that choose a leaf
 AGREEMENT = 0.7      # share of a line's tokens that must be the leaf's common ones
 DOCUMENTS = 5        # different documents that hold a boilerplate template
-VARIETY = 0.3        # and at least so many for each line that has it
 KEYS = 12            # keys by which near copies find each other
 ORDERS = 6           # orders of phrases that make up a key
 
@@ -57,9 +56,8 @@ def _originals(sketches: DataFrame) -> DataFrame:
 
 def _common(seen: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` in enough different documents, given a row per line."""
-    places = seen.groupBy(key, "original").agg(F.count("*").alias("n"))
-    return (places.groupBy(key).agg(F.count("*").alias("places"), F.sum("n").alias("lines"))
-            .where((F.col("places") >= DOCUMENTS) & (F.col("places") >= VARIETY * F.col("lines"))).select(key))
+    return (seen.select(key, "original").distinct().groupBy(key).agg(F.count("*").alias("n"))
+            .where(F.col("n") >= DOCUMENTS).select(key))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:

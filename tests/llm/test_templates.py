@@ -41,6 +41,17 @@ def test_whole_blocks_go(spark):
     assert got == {i: "\n".join(body) for i, body in bodies.items()}
 
 
+def test_copies_neither_add_nor_take_support(spark):
+    rng = random.Random(9)
+    bodies = [[made_up_line(rng, 9) for _ in range(12)] for _ in range(10)]
+    copied, near = ([made_up_line(rng, 9) for _ in range(12)] for _ in range(2))
+    bodies += [copied] * 200
+    for i in range(60):
+        bodies.append(near[:i % 12] + [f"{near[i % 12]} {made_up_line(rng, 1)}"] + near[i % 12 + 1:])
+    got = texts_after(spark, [(i, "\n".join([*body, "All rights are kept."])) for i, body in enumerate(bodies)])
+    assert got == {i: "\n".join(body) for i, body in enumerate(bodies)}
+
+
 def test_only_very_short_lines_recur_in_prose(documents, prose):
     got = {r.doc_id: r.text for r in drop_boilerplate(documents).collect()}
     for i, text in prose:
