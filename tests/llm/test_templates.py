@@ -52,6 +52,13 @@ def test_copies_neither_add_nor_take_support(spark):
     assert got == {i: "\n".join(body) for i, body in enumerate(bodies)}
 
 
+def test_a_refrain_in_one_document_stays(spark):
+    rng = random.Random(10)
+    song = "\n".join(f"{made_up_line(rng, 7)}\nSing it again.\n* * *" for _ in range(12))
+    others = [(i, made_up_line(rng, 20)) for i in range(1, 9)]
+    assert texts_after(spark, [(0, song), *others]) == dict([(0, song), *others])
+
+
 def test_only_very_short_lines_recur_in_prose(documents, prose):
     got = {r.doc_id: r.text for r in drop_boilerplate(documents).collect()}
     for i, text in prose:
