@@ -145,10 +145,10 @@ def disguised(text: str) -> list[Span]:
 
 
 def find(text: str | None) -> tuple[list[Span], list[Span]]:
-    """The plain identifiers, and the disguised ones that overlap none of them."""
+    """The plain identifiers, and the disguised ones that lie in none of them."""
     text = text or ""
     base = plain(text)
-    more = [d for d in disguised(text) if all(d[1] <= s or e <= d[0] for s, e, _ in base)]
+    more = [d for d in disguised(text) if not any(s <= d[0] and d[1] <= e for s, e, _ in base)]
     return base, more
 
 

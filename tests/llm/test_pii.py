@@ -50,6 +50,14 @@ def test_disguises_are_found_in_place(kind, marked):
     assert (len(before), len(before) + len(inside), kind) in more
 
 
+# Made-up addresses with one Cyrillic letter each.
+@pytest.mark.parametrize("address, part", [("j\u043e.doe@example.com", ".doe@example.com"), ("jo@mail.ex\u0430mple.com", "jo@mail.ex")])
+def test_disguises_are_found_whole_around_plain_parts(address, part):
+    at = 3 + address.index(part)
+    assert find(f"to {address} now") == ([(at, at + len(part), "email")], [(3, 3 + len(address), "email")])
+    assert find("\u0430 jo@example.com")[1] == []
+
+
 def test_ordinary_words_are_left_alone():
     assert find("We met at noon. Look at the dot on the map, one two three.") == ([], [])
 
