@@ -83,11 +83,12 @@ _NUMBER = "(?:" + "|".join(SPELLED) + "|[0-9]+)"
 _SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9]){_NUMBER}(?:[ -]{_NUMBER}){{6,}}(?![A-Za-z0-9])", re.I)
 _SPELLED_DIGIT = re.compile("|".join(SPELLED), re.I)
 _BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]\s*", re.I)
-# Endings that tell `` dot `` in an address from the word.
+# After these words "dot" is a noun, unless a common ending follows.
+_NOUN = "".join(rf"(?<!\b{w})" for w in ("the", "a", "an", "this", "that", "each", "every", "no"))
 ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|us"
-_REST = rf"(?:[A-Za-z0-9-]+\s+dot\s+)*(?:{ENDINGS})\b"
-_SPACED = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:at\s+(?=[A-Za-z0-9-]+\s+dot\s+{_REST})|dot\s+(?={_REST}))", re.I)
-_HINT = re.compile(r"[^\x00-ɏ]|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s"
+_DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_NOUN}|(?=\s+dot\s+(?:{ENDINGS})\b))\s+dot\s+(?=[A-Za-z0-9])", re.I)
+_AT = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2})", re.I)
+_HINT = re.compile(r"[^\x00-ɏ]|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9]"
                    r"|(?:zero|one|two|three|four|five|six|seven|eight|nine)[ -](?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9])[ -]", re.I)
 
 
@@ -132,7 +133,6 @@ def disguised(text: str) -> list[Span]:
     view = Rewritten(text)
     view.replace(re.compile(r"[^\x00-¬®-ɏ]"), _plain_character)
     view.replace(_BRACKETED, _sign)
-    view.replace(_SPACED, lambda m: "@" if m.group().strip().lower() == "at" else ".")
     for m in reversed(list(_SPELLED_RUN.finditer(view.text))):
         if _SPELLED_DIGIT.search(m.group()):
             inside = Rewritten(m.group())
@@ -141,6 +141,8 @@ def disguised(text: str) -> list[Span]:
             starts, ends = [view.starts[s + i] for i in inside.starts], [view.ends[s + i - 1] for i in inside.ends]
             view.text = view.text[:s] + inside.text + view.text[e:]
             view.starts[s:e], view.ends[s:e] = starts, ends
+    view.replace(_DOT, lambda m: ".")
+    view.replace(_AT, lambda m: "@")
     return [(view.starts[s], view.ends[e - 1], kind) for s, e, kind in plain(view.text)]
 
 

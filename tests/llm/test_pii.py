@@ -42,6 +42,12 @@ def test_plain_identifiers_match_their_patterns(text):
     ("ip", "host |１０.0.0.１| is up"),
     ("phone", "call |+1 five five five two three four five six seven eight| today"),
     ("card", "card |four one one one 1111 1111 1111|"),
+    ("email", "mail |jo at example dot it| ok"),
+    ("email", "mail |jo dot doe at mail dot example dot ca| ok"),
+    ("email", "mail |jo at example.com| ok"),
+    ("email", "mail |jo at example [dot] com| ok"),
+    ("email", "mail |jo at the dot com| ok"),
+    ("ip", "host |192 dot 168 dot 1 dot 20| is up"),
 ])
 def test_disguises_are_found_in_place(kind, marked):
     before, inside, _ = marked.split("|")
