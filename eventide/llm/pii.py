@@ -78,10 +78,12 @@ LOOKALIKES = {
 HIDDEN = "​‌‍⁠﻿­"
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
            "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_NUMBER = "(?:" + "|".join(SPELLED) + "|[0-9]+)"
-# Seven or more numbers in a row, some of them spelled out.
-_SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9]){_NUMBER}(?:[ -]{_NUMBER}){{6,}}(?![A-Za-z0-9])", re.I)
-_SPELLED_DIGIT = re.compile("|".join(SPELLED), re.I)
+_WORDS = "|".join(SPELLED)
+_NEXT = rf"(?=(?:{_WORDS}|[0-9]+)(?![\w@%+]))"
+# A spelled digit, with the gaps between it and the numbers beside it.
+_SPELLED_DIGIT = re.compile(rf"(?:(?<=[0-9])[ -])?(?<![A-Za-z])({_WORDS})(?![A-Za-z])(?:[ -]{_NEXT})?", re.I)
+_AFTER = "|".join(rf"(?<=\b{w})" for w in SPELLED)
+_COMMA = re.compile(rf"(?:{_AFTER}),\s*{_NEXT}|(?<=[0-9]),\s*(?=(?:{_WORDS})(?![\w@%+]))", re.I)
 _BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]\s*", re.I)
 # After these words "dot" is a noun, unless a common ending follows.
 _NOUN = "".join(rf"(?<!\b{w})" for w in ("the", "a", "an", "this", "that", "each", "every", "no"))
@@ -89,7 +91,7 @@ ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|us"
 _DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_NOUN}|(?=\s+dot\s+(?:{ENDINGS})\b))\s+dot\s+(?=[A-Za-z0-9])", re.I)
 _AT = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2})", re.I)
 _HINT = re.compile(r"[^\x00-ɏ]|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9]"
-                   r"|(?:zero|one|two|three|four|five|six|seven|eight|nine)[ -](?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9])[ -]", re.I)
+                   rf"|\b(?:{_WORDS})\b[ ,.()-]+(?:{_WORDS}|[0-9])|[0-9][ ,.()-]+(?:{_WORDS})\b", re.I)
 
 
 class Rewritten:
@@ -133,14 +135,8 @@ def disguised(text: str) -> list[Span]:
     view = Rewritten(text)
     view.replace(re.compile(r"[^\x00-¬®-ɏ]"), _plain_character)
     view.replace(_BRACKETED, _sign)
-    for m in reversed(list(_SPELLED_RUN.finditer(view.text))):
-        if _SPELLED_DIGIT.search(m.group()):
-            inside = Rewritten(m.group())
-            inside.replace(_SPELLED_DIGIT, lambda d: SPELLED[d.group().lower()])
-            s, e = m.span()
-            starts, ends = [view.starts[s + i] for i in inside.starts], [view.ends[s + i - 1] for i in inside.ends]
-            view.text = view.text[:s] + inside.text + view.text[e:]
-            view.starts[s:e], view.ends[s:e] = starts, ends
+    view.replace(_COMMA, lambda m: " ")
+    view.replace(_SPELLED_DIGIT, lambda m: SPELLED[m.group(1).lower()])
     view.replace(_DOT, lambda m: ".")
     view.replace(_AT, lambda m: "@")
     return [(view.starts[s], view.ends[e - 1], kind) for s, e, kind in plain(view.text)]

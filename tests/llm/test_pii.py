@@ -48,6 +48,11 @@ def test_plain_identifiers_match_their_patterns(text):
     ("email", "mail |jo at example [dot] com| ok"),
     ("email", "mail |jo at the dot com| ok"),
     ("ip", "host |192 dot 168 dot 1 dot 20| is up"),
+    ("phone", "call |+1 (415) five five five 0199| today"),
+    ("phone", "call |+1 four one five, five five five, 0199| today"),
+    ("phone", "call |+1.415.five-five-five.0199| today"),
+    ("ip", "host |one nine two dot one six eight dot one dot two zero| is up"),
+    ("ip", "host |one zero.0.0.1| is up"),
 ])
 def test_disguises_are_found_in_place(kind, marked):
     before, inside, _ = marked.split("|")
