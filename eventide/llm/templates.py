@@ -1,10 +1,12 @@
 """Boilerplate lines, found with a tree of line templates.
 
-Lines are parsed at a fixed depth: by their number of tokens, then by their
-leading tokens.  Fields that vary become wildcards in two ways.  A token with a
+Lines are parsed at a fixed depth: by their number of tokens, then by some of
+their tokens.  Fields that vary become wildcards in two ways.  A token with a
 digit is one at once.  In a leaf of the tree, the lines that agree with its most
 common token at most positions share one template, and the other positions are
-its wildcards.
+its wildcards.  Every line is in four leaves, by its leading tokens and by each
+third of its tokens, so a field may vary anywhere, and templates that begin alike
+meet apart in other leaves.
 
 A template is boilerplate if several different documents hold it.  Exact and near
 copies of a document count as one, so copies alone never make a line boilerplate.
@@ -35,9 +37,12 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), wild).otherwise(line)
 
 
-def _leaf(masked: Column) -> Column:
-    tokens = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
-    return F.xxhash64(tokens, F.substring_index(masked, " ", LEADING))
+def _leaves(tokens: Column) -> Column:
+    """The line's leaves: by its leading tokens, and by each third of its tokens."""
+    n = F.size(tokens)
+    third = F.ceil(n / 3).cast("int")
+    parts = [(F.lit(1), F.lit(LEADING)), *[(third * i + 1, third) for i in range(3)]]
+    return F.array_distinct(F.array(*[F.xxhash64(n, F.lit(i), F.slice(tokens, at, size)) for i, (at, size) in enumerate(parts)]))
 
 
 def _lines(text: Column) -> Column:
@@ -73,8 +78,9 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     phrases = F.transform(F.array_remove(F.split("text", r"[\n.,;:!?]"), ""), lambda x: F.xxhash64(x))
     originals = _originals(texts.select("copy", phrases.alias("phrases")))
     lines = F.filter(_lines(F.col("text")), lambda x: x != "")
-    hashed = texts.select("doc_id", "copy", F.transform(lines, lambda x: F.struct(
-        F.xxhash64(x).alias("template"), _leaf(x).alias("leaf"))).alias("lines"))
+    split = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("template"), F.split(x, " ").alias("tokens")))
+    hashed = texts.select("doc_id", "copy", F.transform(split, lambda x: F.struct(
+        x["template"].alias("template"), _leaves(x["tokens"]).alias("leaves"))).alias("lines"))
     parsed = (hashed.join(originals, F.col("copy") == F.col("node"), "left")
               .select("doc_id", F.coalesce("root", "copy").alias("original"), F.explode("lines").alias("l"))
               .select("doc_id", "original", "l.*"))
@@ -82,14 +88,15 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     exact = _common(parsed, "template")
 
     # Leaves with many lines whose wildcards are not digits: their common token at each position.
-    rare = parsed.join(exact, "template", "left_anti")
-    leaves = (_common(rare, "leaf")
-              .join(rare.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b")).where("a < b"), "leaf")
-              .select("leaf"))
+    rare = parsed.join(exact, "template", "left_anti").select("original", "template", F.explode("leaves").alias("leaf"))
+    leaves = (rare.groupBy("leaf", "original").agg(F.min("template").alias("a"), F.max("template").alias("b"))
+              .groupBy("leaf").agg(F.count("*").alias("n"), F.min("a").alias("a"), F.max("b").alias("b"))
+              .where((F.col("n") >= DOCUMENTS) & F.expr("a < b")).select("leaf"))
+    rare = stored(rare.join(leaves, "leaf"), "line-leaves")
     members = (docs.where("text is not null").select(F.explode(_lines(F.col("text"))).alias("line"))
-               .withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf")
-               .select("leaf", F.xxhash64("line").alias("template"), "line").distinct())
-    members = stored(members, "line-leaves")
+               .withColumn("template", F.xxhash64("line")).join(rare.select("template").distinct(), "template")
+               .distinct().join(rare.select("template", "leaf").distinct(), "template"))
+    members = stored(members, "leaf-members")
     tokens = members.select("leaf", "template", F.posexplode(F.split("line", " ")))
     votes = tokens.groupBy("leaf", "pos", "col").count().groupBy("leaf", "pos").agg(F.max_by("col", "count").alias("col"))
     agreeing = tokens.join(votes, ["leaf", "pos", "col"]).groupBy("leaf", "template").count()

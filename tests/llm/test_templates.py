@@ -59,6 +59,15 @@ def test_a_refrain_in_one_document_stays(spark):
     assert texts_after(spark, [(0, song), *others]) == dict([(0, song), *others])
 
 
+def test_fields_vary_anywhere(spark):
+    rng = random.Random(11)
+    forms = ["Posted by {} on Monday", "{} wrote this page for us", "Read more about {} in our archive",
+             "Read more about {} from other readers", "Read more about {} from other readers"]
+    bodies = {i: made_up_line(rng, 12) for i in range(60)}
+    got = texts_after(spark, [(i, "\n".join([body, forms[i % 5].format(made_up_line(rng, 1))])) for i, body in bodies.items()])
+    assert got == bodies
+
+
 def test_only_very_short_lines_recur_in_prose(documents, prose):
     got = {r.doc_id: r.text for r in drop_boilerplate(documents).collect()}
     for i, text in prose:
