@@ -26,6 +26,7 @@ from eventide.llm.tables import stored
 LEADING = 3          # leading tokens that choose a leaf
 AGREEMENT = 0.7      # share of a line's tokens that must be the leaf's common ones
 DOCUMENTS = 5        # different documents that hold a boilerplate template
+PHRASES = 32         # phrases with the smallest hashes, which stand for a document's others
 KEYS = 12            # keys by which near copies find each other
 ORDERS = 6           # orders of phrases that make up a key
 
@@ -76,14 +77,15 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped")
     texts = docs.where("text is not null").withColumn("copy", F.xxhash64("text"))
     phrases = F.transform(F.array_remove(F.split("text", r"[\n.,;:!?]"), ""), lambda x: F.xxhash64(x))
+    phrases = F.slice(F.sort_array(F.array_distinct(phrases)), 1, PHRASES)
     originals = _originals(texts.select("copy", phrases.alias("phrases")))
     lines = F.filter(_lines(F.col("text")), lambda x: x != "")
     split = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("template"), F.split(x, " ").alias("tokens")))
     hashed = texts.select("doc_id", "copy", F.transform(split, lambda x: F.struct(
         x["template"].alias("template"), _leaves(x["tokens"]).alias("leaves"))).alias("lines"))
     parsed = (hashed.join(originals, F.col("copy") == F.col("node"), "left")
-              .select("doc_id", F.coalesce("root", "copy").alias("original"), F.explode("lines").alias("l"))
-              .select("doc_id", "original", "l.*"))
+              .select("doc_id", F.coalesce("root", "copy").alias("original"), F.explode_outer("lines").alias("l"))
+              .select("doc_id", "original", "l.*").where("template is not null"))  # a plain explode parses lines twice
     parsed = stored(parsed, "line-templates")
     exact = _common(parsed, "template")
 
