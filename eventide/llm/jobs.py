@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bucketdigest, contamination, packing, passages, pii, quality, sharding, simhash, templates, warc
+from eventide.llm import (bucketdigest, contamination, infill, packing, passages, pii, quality, sharding, simhash,
+                          templates, tokenfiles, warc)
 from eventide.llm.tables import read, stored
+from eventide.llm.tokens import default_tokenizer
 from eventide.session import fresh_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -21,7 +23,7 @@ SHARDS = 16
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2048 tokens."""
-    pieces = packing.tokenize(read(spark, root, "documents"), packing.default_tokenizer())
+    pieces = packing.tokenize(read(spark, root, "documents"), default_tokenizer())
     pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(pieces)
 
@@ -95,3 +97,18 @@ def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return templates.drop_boilerplate(read(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", "text")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of it and of the text rebuilt from it."""
+    found = infill.fill_in_middle(read(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens as read back from the binary files they were written to."""
+    folder = fresh_dir(spark, "llm", "tokens")
+    files = tokenfiles.write_tokens(read(spark, root, "documents"), folder, default_tokenizer())
+    return tokenfiles.read_tokens(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

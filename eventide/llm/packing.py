@@ -14,7 +14,6 @@ finds its place from its rank among the documents of its length.
 from __future__ import annotations
 
 import bisect
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,84 +22,33 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from eventide.llm.tokens import default_tokenizer, worker_ids
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 RANKED_TOGETHER = 20_000  # documents of one length that one task numbers: at most about 160 MB of ids
 
 
-class WordIds(dict):
-    """Token ids of white-space separated words, packed as little-endian uint32.
-
-    The vocabulary's tokens never span white space, so a text's ids are those
-    of its words in a row, and a word's ids are looked up once per worker.
-    """
-
-    LIMIT = 200_000  # words remembered before starting over, about 70 MB
-
-    def __init__(self, vocabulary: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.model = self.tokenizer.model
-        self.marks: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        stem = word.rstrip(".,;:!?")
-        if stem.isascii() and stem.isalpha():
-            # plain letters need no normalizing beyond lower case
-            ids = np.array([t.id for t in self.model.tokenize(stem.lower())], "<u4").tobytes()
-            if len(stem) < len(word):
-                mark = word[len(stem):]
-                if mark not in self.marks:
-                    self.marks[mark] = self.encode(mark)
-                ids += self.marks[mark]
-        else:
-            ids = self.encode(word)
-        self[word] = ids
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes these for white space
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
-
-
-_WORD_IDS: dict[int, WordIds] = {}
-
-
-def _word_ids(vocabulary: str) -> WordIds:
-    """The worker's own table, kept between tasks."""
-    key = hash(vocabulary)
-    if key not in _WORD_IDS:
-        _WORD_IDS.clear()
-        _WORD_IDS[key] = WordIds(vocabulary)
-    return _WORD_IDS[key]
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The token ids of every document, cut into pieces of at most ``capacity``.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``end_id``
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Without a file
+    the default vocabulary is used.  ``end_id``
     closes every document, so a null or empty text is the single token
     ``end_id``.  ``ids`` holds little-endian unsigned 32-bit ids.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
+    with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(vocabulary.value)
+        encoder = worker_ids(vocabulary.value)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.text_ids(text.as_py() or "") + end
+                ids = encoder.text(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
@@ -114,10 +62,6 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id:
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Where the items of each length go, given how many there are of each.
 

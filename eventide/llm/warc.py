@@ -21,11 +21,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import small, stored
+from eventide.llm.tables import open_folder, small, stored
 
 ARCHIVE_BYTES = 1 << 30      # an archive file ends after the record that passes this size
 BLOCK_ENTRIES = 3000         # index entries in a block, at least
@@ -36,15 +35,15 @@ RECORD = ("capture_id bigint, url string, record_type string, refers_to bigint,
 
 
 def url_key(url: Column) -> Column:
-    """``https://www.Example.com/a?b#c`` as ``com,example,www)/a?b``; null as the empty key."""
+    """``https://www.Example.com:80/a?b#c`` as ``com,example,www:80)/a?b``; null as the empty key.
+
+    A user name before the host is left out.
+    """
     rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://|#.*$", "")
-    host = F.regexp_extract(rest, r"^[^/?]*", 0)
+    place = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*", 0), r"^.*@", "")
+    host, port = F.regexp_replace(place, r":[0-9]*$", ""), F.regexp_extract(place, r":[0-9]+$", 0)
     path = F.regexp_replace(rest, r"^[^/?]*", "")
-    return F.concat(F.concat_ws(",", F.reverse(F.split(F.lower(host), r"\."))), F.lit(")"), path)
-
-
-def _open_dir(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return F.concat(F.concat_ws(",", F.reverse(F.split(F.lower(host), r"\."))), port, F.lit(")"), path)
 
 
 def _record(capture_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -85,7 +84,7 @@ def write_archives(captures: DataFrame, folder: str, date: str = "1970-01-01T00:
                 .select("capture_id", "digest", "refers_to").distinct())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_dir(folder)
+        store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         out, name, at = None, "", 0
         for batch in small(batches):
@@ -123,7 +122,7 @@ def write_index(places: DataFrame, folder: str) -> list[tuple[str, str, str, int
     entries = max(BLOCK_ENTRIES, n // DIRECTORY_BLOCKS)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_dir(folder)
+        store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         name, out, at, block, directory = f"{uuid.uuid4().hex}.cdx.gz", None, 0, [], []
 
@@ -176,7 +175,7 @@ def locate(keys: DataFrame, folder: str, directory: list[tuple[str, str, str, in
                 yield pa.record_batch([pa.array(c) for c in zip(*found)], ["url_key", "block"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_dir(folder)
+        store, path = open_folder(folder)
         current, block, names = -1, [], []
         for batch in batches:
             rows = []
@@ -217,7 +216,7 @@ def fetch(places: DataFrame, folder: str) -> DataFrame:
     A revisit's ``payload`` is null; ``refers_to`` names the capture that holds it.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_dir(folder)
+        store, path = open_folder(folder)
         schema = pa.schema([("capture_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                             ("payload_bytes", pa.int64()), ("payload", pa.binary())])
