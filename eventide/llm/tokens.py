@@ -1,8 +1,7 @@
 """Token ids of whole texts, looked up word by word.
 
 For vocabularies whose tokens never span white space and whose texts are lower-cased
-first: a text's ids are then those of its words in a row.  Words repeat, so a worker
-remembers the ids of those it met lately.
+first: a text's ids are then those of its words in a row, and words repeat.
 """
 
 from __future__ import annotations
@@ -11,68 +10,57 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS, STEMS = 120_000, 240_000  # remembered by a worker, about 90 MB together
+REMEMBERED = 300_000  # words whose ids a worker keeps, about 70 MB
 _NOT_LATIN = re.compile(r"[^\x00-\u024F]")
 
 
-class Remembered(dict):
-    """Results of ``compute`` by argument; those not asked for lately are forgotten."""
-
-    def __init__(self, compute: Callable[[str], bytes], limit: int):
-        super().__init__()
-        self.compute, self.half, self.before = compute, limit // 2, {}
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.half:
-            self.before = dict(self)
-            self.clear()
-        value = self.before.get(key)
-        if value is None:
-            value = self.compute(key)
-        self[key] = value
-        return value
+class TokenIds(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-
-class TokenIds:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    As a dictionary it holds the ids of words; those not met lately are forgotten.
+    """
 
     def __init__(self, vocabulary: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.words = Remembered(self._word, WORDS)
-        self.stems = Remembered(self._stem, STEMS)
         self.letters = _Letters(self.tokenizer)
+        self.before: dict[str, bytes] = {}
 
     def text(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes these for white space
             return self._encode(text)
         if not _NOT_LATIN.search(text):  # elsewhere, lower case may depend on the neighbouring letters
             text = text.lower()
-        return b"".join(map(self.words.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._word(word)
+        if len(self) >= REMEMBERED // 2:
+            self.before = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        """A word of letters and the marks after it are tokenized apart."""
+        low = word.lower()
+        if low.isalpha() and not _NOT_LATIN.search(low):
+            # Latin letters need no further normalizing, so the model can take them at once
+            ids = [t.id for t in self.model.tokenize(low.translate(self.letters))]
+            return struct.pack(f"<{len(ids)}I", *ids)
         stem = word.rstrip(string.punctuation)
-        low = stem.lower()
-        if not low.isalpha() or _NOT_LATIN.search(low):
-            return self._encode(word)
-        ids = self.stems[low]
-        return ids + self.stems[word[len(stem):]] if len(stem) < len(word) else ids
-
-    def _stem(self, low: str) -> bytes:
-        if not low[0].isalpha():
-            return self._encode(low)
-        # Latin letters need no further normalizing, so the model can take them at once
-        ids = [t.id for t in self.model.tokenize(low.translate(self.letters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if stem.isalpha() and len(stem) < len(word):
+            return self[stem] + self[word[len(stem):]]  # marks after letters are tokenized apart
+        return self._encode(word)
 
 
 class _Letters(dict):
