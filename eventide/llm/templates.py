@@ -8,7 +8,10 @@ its wildcards.  Every line is in four leaves, by its leading tokens and by each
 third of its tokens, so a field may vary anywhere, and templates that begin alike
 meet apart in other leaves.
 
-A template is boilerplate if several different documents hold it.  Exact and near
+A template is boilerplate if a share of all different documents holds it.  The share is
+larger for templates with few fixed words, which also recur by chance, and a template
+found by agreement needs some fixed words in any case.  Since it is a share, prose loses no
+more lines in a large corpus than in a small one.  Exact and near
 copies of a document count as one, so copies alone never make a line boilerplate.
 Near copies share most of their phrases.  Each document has several keys, made of
 the phrases that come first in several fixed orders, and documents that share a
@@ -25,7 +28,11 @@ from eventide.llm.tables import stored
 
 LEADING = 3          # leading tokens that choose a leaf
 AGREEMENT = 0.7      # share of a line's tokens that must be the leaf's common ones
-DOCUMENTS = 5        # different documents that hold a boilerplate template
+SUPPORT = 0.001      # share of the different documents that hold a boilerplate template
+SHORT_SUPPORT = 0.02 # the same for one with fewer than LONG fixed words
+LONG = 6
+DOCUMENTS = 5        # different documents that hold it in any case
+SPECIFIC = 4         # fixed words that a template found by agreement has at least
 PHRASES = 32         # phrases with the smallest hashes, which stand for a document's others
 KEYS = 12            # keys by which near copies find each other
 ORDERS = 6           # orders of phrases that make up a key
@@ -60,15 +67,18 @@ def _originals(sketches: DataFrame) -> DataFrame:
     return connected_components(keyed.join(shared, ["k", "key"]).where("a < copy").select("a", "copy"))
 
 
-def _common(seen: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` in enough different documents, given a row per line."""
-    return (seen.select(key, "original").distinct().groupBy(key).agg(F.count("*").alias("n"))
-            .where(F.col("n") >= DOCUMENTS).select(key))
+def _needed(fixed: Column, documents: int, support: float, short_support: float) -> Column:
+    """How many of so many different documents must hold a template with ``fixed`` words."""
+    return F.greatest(F.lit(DOCUMENTS), documents * F.when(fixed < LONG, short_support).otherwise(support))
 
 
-def drop_boilerplate(docs: DataFrame) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, support: float = SUPPORT, short_support: float = SHORT_SUPPORT) -> DataFrame:
     """``docs`` without boilerplate lines in ``text``.
 
+    A line goes if at least the share ``support`` of all different documents holds its
+    template, and ``DOCUMENTS`` of them.  ``short_support`` takes its place for templates of fewer
+    than ``LONG`` fixed words.
+
     Adds ``n_lines`` and ``n_dropped`` (replacing columns of those names).  Null
     texts stay null with no lines.  Blank lines are never boilerplate.  A document
     that is all boilerplate keeps an empty text.  Rows without a ``doc_id`` count
@@ -80,34 +90,43 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     phrases = F.slice(F.sort_array(F.array_distinct(phrases)), 1, PHRASES)
     originals = _originals(texts.select("copy", phrases.alias("phrases")))
     lines = F.filter(_lines(F.col("text")), lambda x: x != "")
+    fixed = lambda tokens: F.size(F.filter(tokens, lambda t: t != "<*>"))
     split = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("template"), F.split(x, " ").alias("tokens")))
     hashed = texts.select("doc_id", "copy", F.transform(split, lambda x: F.struct(
-        x["template"].alias("template"), _leaves(x["tokens"]).alias("leaves"))).alias("lines"))
+        x["template"].alias("template"), fixed(x["tokens"]).alias("fixed"), _leaves(x["tokens"]).alias("leaves"))).alias("lines"))
     parsed = (hashed.join(originals, F.col("copy") == F.col("node"), "left")
               .select("doc_id", F.coalesce("root", "copy").alias("original"), F.explode_outer("lines").alias("l"))
-              .select("doc_id", "original", "l.*").where("template is not null"))  # a plain explode parses lines twice
+              .select("doc_id", "original", "l.*"))  # a plain explode parses lines twice
     parsed = stored(parsed, "line-templates")
-    exact = _common(parsed, "template")
+    documents = parsed.select("original").distinct().count()
+    parsed = parsed.where("template is not null")
+    needed = lambda words: _needed(words, documents, support, short_support)
+    exact = (parsed.select("template", "fixed", "original").distinct().groupBy("template").agg(
+             F.count("*").alias("n"), F.first("fixed").alias("fixed")).where(F.col("n") >= needed(F.col("fixed"))).select("template"))
+    exact = stored(exact, "boilerplate-templates")
 
     # Leaves with many lines whose wildcards are not digits: their common token at each position.
     rare = parsed.join(exact, "template", "left_anti").select("original", "template", F.explode("leaves").alias("leaf"))
-    leaves = (rare.groupBy("leaf", "original").agg(F.min("template").alias("a"), F.max("template").alias("b"))
-              .groupBy("leaf").agg(F.count("*").alias("n"), F.min("a").alias("a"), F.max("b").alias("b"))
-              .where((F.col("n") >= DOCUMENTS) & F.expr("a < b")).select("leaf"))
-    rare = stored(rare.join(leaves, "leaf"), "line-leaves")
+    leaves = (rare.groupBy("leaf").agg(F.count("*").alias("n"), F.min("template").alias("a"), F.max("template").alias("b"))
+              .where((F.col("n") >= max(DOCUMENTS, documents * min(support, short_support))) & F.expr("a < b")).select("leaf"))
+    rare = stored(rare.join(leaves, "leaf").distinct(), "line-leaves")
     members = (docs.where("text is not null").select(F.explode(_lines(F.col("text"))).alias("line"))
                .withColumn("template", F.xxhash64("line")).join(rare.select("template").distinct(), "template")
                .distinct().join(rare.select("template", "leaf").distinct(), "template"))
     members = stored(members, "leaf-members")
     tokens = members.select("leaf", "template", F.posexplode(F.split("line", " ")))
     votes = tokens.groupBy("leaf", "pos", "col").count().groupBy("leaf", "pos").agg(F.max_by("col", "count").alias("col"))
-    agreeing = tokens.join(votes, ["leaf", "pos", "col"]).groupBy("leaf", "template").count()
+    agreeing = tokens.join(votes, ["leaf", "pos", "col"]).groupBy("leaf", "template").agg(
+        F.count("*").alias("count"), F.count_if(F.col("col") != "<*>").alias("fixed"))
     sizes = members.select("leaf", "template", F.size(F.split("line", " ")).alias("size"))
-    joined = (agreeing.join(sizes, ["leaf", "template"]).where(F.col("count") >= AGREEMENT * F.col("size"))
-              .select("template", "leaf"))
+    joined = (agreeing.join(sizes, ["leaf", "template"])
+              .where((F.col("count") >= AGREEMENT * F.col("size")) & (F.col("fixed") >= SPECIFIC)).select("template", "leaf", "fixed"))
     general = rare.join(joined, ["template", "leaf"])
-    varied = general.join(_common(general, "leaf"), "leaf").select("template").distinct()
+    common = (general.groupBy("leaf", "original").agg(F.min("fixed").alias("fixed")).groupBy("leaf")
+              .agg(F.count("*").alias("n"), F.min("fixed").alias("fixed")).where(F.col("n") >= needed(F.col("fixed"))).select("leaf"))
+    varied = general.join(common, "leaf").select("template").distinct()
 
+    # Few templates are held by such a share of all documents, so they are broadcast where they are small.
     dropped = (parsed.join(exact.union(varied).distinct(), "template").groupBy("doc_id")
                .agg(F.collect_set("template").alias("__dropped")))
     found = docs.join(dropped, "doc_id", "left")

@@ -77,3 +77,20 @@ def test_only_very_short_lines_recur_in_prose(documents, prose):
 
 def test_no_rows(nothing):
     assert drop_boilerplate(nothing).count() == 0
+
+
+def test_questions_that_begin_alike_stay(spark):
+    rng = random.Random(12)
+    ends = ["want", "think", "mean", "see", "need"]
+    rows = [(i, f"{made_up_line(rng, 12)}\nWhat do you {end}?") for i, end in enumerate(ends)]
+    assert texts_after(spark, rows) == dict(rows)
+
+
+def test_prose_loses_no_more_lines_in_a_larger_corpus(spark):
+    """Short lines recur by chance, and more of them the more documents there are."""
+    rng = random.Random(13)
+    said = [f"{made_up_line(rng, 1)} {made_up_line(rng, 1)}." for _ in range(400)]
+    for n in (200, 1000, 4000):
+        rows = [(i, "\n".join([made_up_line(rng, 9), rng.choice(said), made_up_line(rng, 9)])) for i in range(n)]
+        docs = spark.createDataFrame([(i, f"{text}\nAll rights are kept by us.") for i, text in rows], "doc_id bigint, text string")
+        assert {r.doc_id: r.text for r in drop_boilerplate(docs).collect()} == dict(rows)
