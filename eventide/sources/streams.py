@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventide import schemas
+from eventide.sources.files import is_directory
 
 # Files are taken however long before the newest one they were last changed:
 # copies and backfills keep their old times.
@@ -73,11 +74,3 @@ def feed_identity(spark: SparkSession, root: str) -> str:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
     return f"{path}:{status.getLen()}:{status.getModificationTime()}"
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

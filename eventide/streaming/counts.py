@@ -5,7 +5,8 @@ Results leave each query through ``foreachBatch`` as rows tagged with
 A micro-batch replayed after a failure reads the same input and restores the
 same state version, so it appends identical rows; the readers below collapse
 them.  Each reader gives the table a job would otherwise keep updated in
-place, without ever rewriting a file.
+place, without ever rewriting a file.  Tables with a row per key are folded as
+they grow, so a reader opens a bounded number of files however long a query runs.
 
 Queries take the decoded event stream (columns feed_seq, received_at or
 event_ts, customer_id, id, event_type, staff_id), already de-duplicated.
@@ -24,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.buckets import bucket_end, bucket_start
 from eventide.operators import counts as batch_counts
+from eventide.sources import sinks
 from eventide.sources.sinks import append_batch, read_batches
 from eventide.streaming.ingest import AVAILABLE_NOW, drop_local_copies
 
@@ -40,13 +42,43 @@ def _start(df: DataFrame, handler: Callable, checkpoint: str, trigger: dict | No
     )
 
 
-def _appender(path: str, run: int, single_file: bool = False) -> Callable:
+def _appender(path: str, run: int, single_file: bool = False, fold: Callable | None = None) -> Callable:
     def handler(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, path, run, batch_id, single_file=single_file)
+        if fold:
+            fold_when_due(batch, batch_id, path, run, fold, single_file=single_file)
 
     return handler
 
 
+def fold_when_due(batch: DataFrame, batch_id: int, path: str, run: int, fold: Callable,
+                  schema: T.StructType = _KEYED, single_file: bool = True) -> None:
+    """Fold the table at ``path`` if this micro-batch begins a new folder of it."""
+    if batch_id and batch_id % sinks.SPAN == 0:
+        sinks.fold_batches(batch.sparkSession, path, schema, fold, run, batch_id, single_file=single_file)
+
+
+def _folded_latest(rows: DataFrame) -> DataFrame:
+    """The latest row of every key."""
+    at = F.struct("run", "batch_id")
+    return rows.groupBy("key").agg(F.max_by(F.struct("count", "run", "batch_id"), at).alias("v")).select("key", "v.*")
+
+
+def _folded_sum(rows: DataFrame) -> DataFrame:
+    """One row per key with the sum of its counts, each batch counted once."""
+    once = rows.dropDuplicates(["run", "batch_id", "key"])
+    none = F.lit(None).cast("long")
+    return once.groupBy("key").agg(F.sum("count").alias("count")).select("key", "count", none.alias("run"), none.alias("batch_id"))
+
+
+def _folded_window(rows: DataFrame) -> DataFrame:
+    """One row per key with its latest bucket and the count there."""
+    once = rows.dropDuplicates(["run", "batch_id", "key"])
+    per_bucket = once.groupBy("key", "run", "bucket").agg(F.sum("count").alias("count"), F.max("batch_id").alias("batch_id"))
+    top = F.max_by(F.struct("bucket", "count", "run", "batch_id"), F.struct("run", "bucket"))
+    return per_bucket.groupBy("key").agg(top.alias("v")).select("key", "v.*")
+
+
 def _few_keys(key: str) -> bool:
     """Outputs keyed by event type hold about a dozen rows per micro-batch."""
     return key == "event_type"
@@ -71,7 +103,7 @@ def start_running_counts(
     appends the keys it changed with their new totals.
     """
     totals = events.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
-    return _start(totals, _appender(out, run, _few_keys(key)), checkpoint, trigger, "update")
+    return _start(totals, _appender(out, run, _few_keys(key), _folded_latest), checkpoint, trigger, "update")
 
 
 def read_running_counts(spark: SparkSession, out: str, key: str = "event_type") -> DataFrame:
@@ -119,7 +151,7 @@ def start_evicting_totals(
     totals = combined.groupBy("key").applyInPandasWithState(
         evolve, _KEYED, T.StructType([T.StructField("total", T.LongType())]), "update", GroupStateTimeout.NoTimeout
     )
-    return _start(totals, _appender(out, run), checkpoint, trigger, "update")
+    return _start(totals, _appender(out, run, fold=_folded_latest), checkpoint, trigger, "update")
 
 
 def read_evicting_totals(spark: SparkSession, out: str, key: str = "customer_id") -> DataFrame:
@@ -151,6 +183,7 @@ def write_counter_increments(
     """Append one micro-batch's count per type (and, optionally, its preview rows)."""
     inc = batch.groupBy(F.col("event_type").alias("key")).agg(F.count(F.lit(1)).cast("long").alias("count"))
     append_batch(inc, out, run, batch_id, single_file=True)
+    fold_when_due(batch, batch_id, out, run, _folded_sum)
     if preview_out:
         in_batch = Window.partitionBy("batch_end").orderBy(F.col(ts), F.col("feed_seq"))
         shown = (
@@ -215,6 +248,7 @@ def write_latest_window(
     newest = per_bucket.groupBy("key").agg(F.max_by(F.struct("bucket", "n"), "bucket").alias("b"))
     rows = newest.select("key", F.col("b.bucket").alias("bucket"), F.col("b.n").cast("long").alias("count"))
     append_batch(rows, out, run, batch_id, single_file=True)
+    fold_when_due(batch, batch_id, out, run, _folded_window, _LATEST)
 
 
 def start_latest_window(
