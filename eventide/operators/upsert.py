@@ -10,7 +10,7 @@ spreads the join evenly however skewed customers are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.schemas import LOG, LOG_KEY
@@ -49,3 +49,24 @@ def type_count_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
     removed = stored.select("event_type", F.lit(-1).cast("long").alias("delta"))
     added = latest.select("event_type", F.lit(1).cast("long").alias("delta"))
     return removed.unionByName(added)
+
+
+def log_versions(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every stored event, with the time from which and until which it was valid.
+
+    The stored row is a key's first version, from its ``event_ts`` on; each change, in the order of
+    ``written_at`` and ``change_seq``, begins another.  ``valid_to`` is null for the latest.
+    """
+    none = F.lit(None)
+    rows = (log.select(*LOG_KEY, F.col("event_ts").alias("valid_from"), none.cast("timestamp").alias("written_at"),
+                       none.cast("bigint").alias("change_seq"), "event_type", "staff_id")
+            .union(changes.select(*LOG_KEY, "written_at", "written_at", "change_seq", "event_type", "staff_id")))
+    order = Window.partitionBy(*LOG_KEY).orderBy("written_at", "change_seq")  # the stored row's nulls come first
+    return rows.select(*LOG_KEY, F.row_number().over(order).alias("version"), "valid_from",
+                       F.lead("valid_from").over(order).alias("valid_to"), "event_type", "staff_id")
+
+
+def as_of(versions: DataFrame, when: str) -> DataFrame:
+    """The version of each event that was valid at a time."""
+    at = F.lit(when).cast("timestamp")
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))

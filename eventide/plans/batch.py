@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.wire import encode_wire
-from eventide.operators import audits, counts, feed, history, reports, upsert
+from eventide.operators import audits, counts, customers, feed, history, reports, upsert
 from eventide.plans.count_tables import add_counts, labelled
 from eventide.schemas import COUNT_WRITES, LOG, LOG_FIELDS
 from eventide.session import fresh_dir
@@ -220,8 +220,53 @@ def counter_rollup(spark: SparkSession, root: str) -> DataFrame:
     """
     names = ("event_counts", "running_count", "sliding_count")
     stored = labelled({n: read_count_table(spark, root, n) for n in names})
-    folded = audits.fold_counts(stored, read_table(spark, root, "count_writes", COUNT_WRITES))
+    folded = audits.fold_counts(audits.first_snapshot(stored), read_table(spark, root, "count_writes", COUNT_WRITES))
     # A file for each table and task at most, however many micro-batches wrote before.
     path = write_table(folded.repartition("table_name", "event_type"), fresh_dir(spark, "counter_rollup"), ["table_name"])
-    return spark.read.schema("event_type string, count bigint, table_name string").parquet(path).select(
-        "table_name", "event_type", "count")
+    return audits.snapshot_counts(spark.read.schema(folded.schema).parquet(path))
+
+
+def log_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The log without events that retried writes stored twice, and the counter set to what it then holds.
+
+    Both are written as tables; returned is what changed per event type.
+    """
+    folder, log = fresh_dir(spark, "log_repair"), read_log(spark, root)
+    write_table(audits.without_retries(log), f"{folder}/event_log.parquet")
+    changed = audits.repaired_counter(read_count_table(spark, root, "event_counts"), log, read_log(spark, folder))
+    path = write_table(changed, f"{folder}/changes")
+    changed = spark.read.schema(changed.schema).parquet(path)
+    write_table(changed.select("event_type", "count"), f"{folder}/event_counts.parquet")
+    return changed
+
+
+def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table, built from the up-to-date log: stored rows with later writes applied, plus the feed."""
+    columns = ("customer_id", "event_ts", "event_type", "staff_id")
+    current = upsert.upsert_log(read_log(spark, root), read_changes(spark, root)).select(*columns)
+    fed = feed.accepted_events(read_feed(spark, root)).withColumnRenamed("received_at", "event_ts").select(*columns)
+    table = customers.profiles(current.unionByName(fed))
+    return spark.read.schema(table.schema).parquet(write_table(table, fresh_dir(spark, "customer_profiles")))
+
+
+def event_log_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stored event with the time it was valid, written as a table for reports as of a past time."""
+    versions = upsert.log_versions(read_log(spark, root), read_changes(spark, root))
+    return spark.read.schema(versions.schema).parquet(write_table(versions, fresh_dir(spark, "event_log_versions")))
+
+
+def active_customers(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Distinct customers per event type over the last seven days, day by day, from stored daily sketches."""
+    daily = customers.daily_customers(read_log(spark, root))
+    path = write_table(daily, fresh_dir(spark, "daily_customers"))
+    return customers.active_customers(spark.read.schema(daily.schema).parquet(path), days)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers who first appeared in a week come back in each later one."""
+    return customers.weekly_retention(read_log(spark, root))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers get from viewing to filling the basket to buying within a week."""
+    return customers.funnel(read_log(spark, root))

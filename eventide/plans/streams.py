@@ -26,6 +26,8 @@ from eventide.streaming import counts as sc
 from eventide.streaming.app import AppLayout, roll_over, run_once
 from eventide.streaming.enrich import read_enriched, start_enrichment, stored_activity
 from eventide.streaming.ingest import dedupe_records, read_ingested, read_log_stream, start_ingest
+from eventide.streaming.returns import match_returns, start_trades
+from eventide.streaming.sessions import read_sessions, start_sessions
 
 # Version of the ingest's output: bump it whenever the intake layout or the
 # decoding or stamping rules change, so a lasting ingest folder made under
@@ -76,7 +78,7 @@ def running_count_evict_stream(spark: SparkSession, root: str) -> DataFrame:
     # Copies of a record share its type, so keeping only weighted events before
     # de-duplicating gives the same totals with far less de-duplication state.
     weighted = valid_stream(read_feed_stream(spark, root), dedupe=False).where(signed_weight() != 0)
-    events = dedupe_records(weighted)
+    events = dedupe_records(weighted, compact=False)
     _finish(sc.start_evicting_totals(events, "customer_id", signed_weight(), f"{work}/out", f"{work}/ckpt"))
     return sc.read_evicting_totals(spark, f"{work}/out", "customer_id")
 
@@ -152,6 +154,23 @@ def enrich_event_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_enriched(spark, f"{work}/out")
 
 
+def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's visits: events at most 30 minutes apart, however late they arrive."""
+    work = fresh_dir(spark, "customer_sessions")
+    events = valid_stream(read_feed_stream(spark, root, max_bytes_per_trigger=STREAM_BYTES))
+    _finish(start_sessions(events, f"{work}/out", f"{work}/ckpt"))
+    return read_sessions(spark, f"{work}/out")
+
+
+def returned_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Every return of the stream with the purchase it most likely reverses, streamed or stored."""
+    work = fresh_dir(spark, "returned_purchases")
+    events = valid_stream(read_feed_stream(spark, root, max_bytes_per_trigger=STREAM_BYTES), dedupe=False)
+    trades = dedupe_records(events.where(F.col("event_type").isin("BUY", "RETURN")))
+    _finish(start_trades(trades, f"{work}/trades", f"{work}/ckpt"))
+    return match_returns(spark, f"{work}/trades", read_log(spark, root))
+
+
 def processing_time_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per type per micro-batch cut by the clock every 5 seconds."""
     work = fresh_dir(spark, "processing_time_counts")

@@ -11,13 +11,17 @@ left off.  Readers of the folder see only committed files.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide import schemas
 from eventide.functions.stamp import time_uuid
@@ -47,15 +51,48 @@ def drop_local_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop, rows.schema)
 
 
-def dedupe_records(decoded: DataFrame, local_first: bool = True) -> DataFrame:
-    """Keep one copy of every ``feed_seq`` across the whole stream.
+LANE_BITS, BLOCK_BITS = 6, 16
 
-    The state holds every ``feed_seq`` seen, which is exact however far apart
-    copies arrive, and grows with the feed.  ``local_first`` drops copies inside
-    each task before the shuffle (see :func:`drop_local_copies`).
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of every ``feed_seq`` across the whole stream, with one bit of state for each.
+
+    Numbers are dealt into 64 lanes, and each lane into blocks of 65,536 numbers.  A block's state
+    is a compressed bitmap: some 30 bytes once a gapless feed has filled it, 8 KB at most.
+    Neighbouring records lie in different lanes, so a busy feed keeps many tasks at work.
+    """
+    schema = rows.schema
+    instants = [f.name for f in schema if isinstance(f.dataType, T.TimestampType)]
+    # Times travel as numbers: pandas would read them in local time, where an hour can occur twice.
+    plain = rows.withColumns({c: F.unix_micros(c) for c in instants})
+
+    def keep(key, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        packed = np.frombuffer(zlib.decompress(state.get[0]), np.uint8) if state.exists else np.zeros(1 << BLOCK_BITS - 3, np.uint8)
+        seen = np.unpackbits(packed).astype(bool)
+        for part in parts:
+            at = part["feed_seq"].to_numpy() >> LANE_BITS & (1 << BLOCK_BITS) - 1
+            first = np.unique(at, return_index=True)[1]
+            new = first[~seen[at[first]]]
+            seen[at[new]] = True
+            yield part.iloc[new].drop(columns=["__block", "__lane"])
+        state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+    block = F.shiftright("feed_seq", LANE_BITS + BLOCK_BITS)
+    lane = F.col("feed_seq").bitwiseAND(F.lit((1 << LANE_BITS) - 1))
+    kept = plain.withColumns({"__block": block, "__lane": lane}).groupBy("__block", "__lane").applyInPandasWithState(
+        keep, plain.schema, T.StructType([T.StructField("seen", T.BinaryType())]), "append", GroupStateTimeout.NoTimeout)
+    return kept.withColumns({c: F.timestamp_micros(c) for c in instants})
+
+
+def dedupe_records(decoded: DataFrame, compact: bool = True) -> DataFrame:
+    """Keep one copy of every ``feed_seq`` across the whole stream, however far apart copies arrive.
+
+    Copies within a task are dropped before the shuffle (see :func:`drop_local_copies`).  Without ``compact`` the state
+    holds every ``feed_seq`` as a key of its own; queries whose own state function writes
+    updates need that, since Spark runs no two such functions in that mode.
     """
-    rows = drop_local_copies(decoded) if local_first else decoded
-    return rows.dropDuplicates(["feed_seq"])
+    rows = drop_local_copies(decoded)
+    return first_copies(rows) if compact else rows.dropDuplicates(["feed_seq"])
 
 
 def intake_rows(feed_stream: DataFrame, stamp_on_arrival: bool = False) -> DataFrame:

@@ -29,6 +29,10 @@ JOB_SQL = {
     "counter_audit": "counter_against_log",
     "retried_writes": "repeated_writes",
     "counter_rollup": "folded_count_tables",
+    "log_repair": "repaired_log_counts",
+    "event_log_versions": "event_versions",
+    "weekly_retention": "retention_by_first_week",
+    "purchase_funnel": "customers_per_funnel_step",
 }
 
 
