@@ -6,6 +6,7 @@ corpus many times over, so recurring phrases of eight words lead to them:
 1. Of the phrases in each window, the one with the smallest hash is its anchor.
    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
    Anchors that occur at least twice are confirmed.
+   Only hashes of phrases are compared for that, since their words would weigh as much as the corpus.
 2. Documents are dealt into shards of about equal text.  The confirmed phrases of
    a shard are compiled into an automaton, and its documents are streamed through,
    which locates every occurrence.
@@ -25,7 +26,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import small, stored
@@ -82,77 +83,102 @@ def least_places(hashes: np.ndarray, span: int) -> np.ndarray:
     return places[np.append(True, places[1:] != places[:-1])]
 
 
+SPAN = WINDOW - PHRASE + 1  # phrases in a window
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(phrase, shard, occurrences) of the anchors in each batch of documents."""
-    span = WINDOW - PHRASE + 1
+    """(phrase's hash, shard, occurrences) of the anchors in each batch of documents."""
     for batch in batches:
-        shard_of = batch.column(0).to_pylist()
-        count: dict[tuple[int, bytes], int] = {}
-        for i, text in enumerate(batch.column(1)):
+        found, shards = [], []
+        for shard, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             tokens = words(text.as_py())
-            if len(tokens) < WINDOW:
-                continue
+            if len(tokens) >= WINDOW:
+                phrases, = run_hashes(tokens, PHRASE)
+                found.append(phrases[least_places(phrases, SPAN)].view(np.int64))
+                shards.append(np.full(len(found[-1]), shard))
+        if found:
+            hashes, shards = np.concatenate(found), np.concatenate(shards)
+            order = np.lexsort((hashes, shards))
+            hashes, shards = hashes[order], shards[order]
+            first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (shards[1:] != shards[:-1])))
+            yield pa.record_batch([pa.array(hashes[first]), pa.array(shards[first], pa.int32()),
+                                   pa.array(np.diff(np.append(first, len(hashes))))], ["phrase", "shard", "n"])
+
+
+def _automaton(texts: list[list[bytes]], confirmed: np.ndarray) -> ahocorasick.Automaton:
+    """The confirmed phrases of some documents, each between spaces."""
+    automaton = ahocorasick.Automaton()
+    for tokens in texts:
+        if len(tokens) >= WINDOW and len(confirmed):
             phrases, = run_hashes(tokens, PHRASE)
-            for p in least_places(phrases, span).tolist():
-                key = shard_of[i], b" ".join(tokens[p:p + PHRASE])
-                count[key] = count.get(key, 0) + 1
-        if count:
-            yield pa.record_batch([pa.array([k[1] for k in count], pa.binary()), pa.array([k[0] for k in count], pa.int32()),
-                                   pa.array(count.values(), pa.int64())], ["phrase", "shard", "n"])
+            places = least_places(phrases, SPAN)
+            own = phrases[places].view(np.int64)
+            known = confirmed[np.minimum(np.searchsorted(confirmed, own), len(confirmed) - 1)] == own
+            for p in places[known].tolist():
+                automaton.add_word(f" {b' '.join(tokens[p:p + PHRASE]).decode('utf-8', 'surrogatepass')} ", 0)
+    automaton.make_automaton()
+    return automaton
+
+
+_LOCATED = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("text", pa.string()),
+                      ("digest", pa.string()), ("hashes", pa.list_(pa.int64())), ("copied", pa.bool_())])
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document the windows with a confirmed phrase.
 
-    A shard's phrases (``kind`` 0) come before its documents (3), as do the digests of
-    documents with copies: of those counted for all their copies (1) and of the others (2).
+    A shard's confirmed phrases (``kind`` 0, their hash in ``number``) come before its documents (3), as do the
+    digests of documents with copies: of those counted for all their copies (1) and of the others (2).
     """
-    schema = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("text", pa.string()),
-                        ("digest", pa.string()), ("starts", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("copied", pa.bool_())])
-    current, automaton, compiled, copies = None, ahocorasick.Automaton(), False, {}
+    current, confirmed, copies, docs, held = None, [], {}, [], 0
     for batch in small(batches):
-        rows = []
-        for shard, kind, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
-            if shard != current:
-                current, automaton, compiled, copies = shard, ahocorasick.Automaton(), False, {}
+        for shard, kind, number, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if shard != current or held > 2 * SHARD_BYTES:
+                yield from _windows(current, docs, np.array(confirmed, np.int64), copies)
+                docs, held = [], 0
+                if shard != current:
+                    current, confirmed, copies = shard, [], {}
             if kind == 0:
-                automaton.add_word(f" {data} ", 0)
-            if kind in (1, 2):
-                copies.setdefault(doc_id, {})[data] = kind
-            if kind < 3:
-                continue
-            if not compiled:
-                automaton.make_automaton()
-                compiled = True
-            tokens = words(data)
-            copy = 0
-            if doc_id in copies and len(tokens) >= WINDOW:
-                # rows may share an id, so it takes the text to tell
-                copy = copies[doc_id].get(hashlib.md5(data.encode("utf-8", "surrogatepass")).hexdigest(), 0)
-            copied = copy > 0
-            if copy == 2:
-                rows.append((shard, doc_id, len(tokens), None, _digest(b""), None, None, True))
-                continue
-            joined = b" ".join(tokens)
-            text = joined.decode("utf-8", "surrogatepass")
-            starts = hashes = None
-            if len(automaton) and len(tokens) >= WINDOW:
-                padded = f" {text} "
-                ends = [end for end, _ in automaton.iter(padded)]
-                if ends:
-                    # an occurrence ends on the space after its last word
-                    first = np.searchsorted(_spaces(padded)[1:], ends) - PHRASE + 1
-                    edge = np.zeros(len(tokens) + WINDOW + 1, np.int64)
-                    np.add.at(edge, np.maximum(0, first + PHRASE - WINDOW), 1)
-                    np.add.at(edge, first + 1, -1)
-                    starts = np.flatnonzero(np.cumsum(edge)[:len(tokens) - WINDOW + 1])
-                    hashes = run_hashes(tokens, WINDOW)[0][starts].view(np.int64)
-            touched = starts is not None and len(starts)
-            rows.append((shard, doc_id, len(tokens), text if touched and not copied else None,
-                         _digest(b"") if copied else None if touched else _digest(joined),
-                         starts if touched else None, hashes if touched else None, copied))
-        if rows:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
+                confirmed.append(number)
+            elif kind < 3:
+                copies.setdefault(number, {})[data] = kind
+            else:
+                docs.append((number, data))
+                held += len(data or "")
+    yield from _windows(current, docs, np.array(confirmed, np.int64), copies)
+
+
+def _windows(shard: int, docs: list[tuple], confirmed: np.ndarray, copies: dict) -> Iterator[pa.RecordBatch]:
+    """``confirmed`` is sorted."""
+    automaton = _automaton([words(text) for _, text in docs], confirmed)
+    rows, size = [], 0
+    for doc_id, data in docs:
+        tokens = words(data)
+        copy = 0
+        if doc_id in copies and len(tokens) >= WINDOW:
+            # rows may share an id, so it takes the text to tell
+            copy = copies[doc_id].get(hashlib.md5(data.encode("utf-8", "surrogatepass")).hexdigest(), 0)
+        hashes = None
+        if copy < 2 and len(automaton) and len(tokens) >= WINDOW:
+            padded = f" {b' '.join(tokens).decode('utf-8', 'surrogatepass')} "
+            ends = [end for end, _ in automaton.iter(padded)]
+            if ends:
+                # an occurrence ends on the space after its last word
+                first = np.searchsorted(_spaces(padded)[1:], ends) - PHRASE + 1
+                edge = np.zeros(len(tokens) + WINDOW + 1, np.int64)
+                np.add.at(edge, np.maximum(0, first + PHRASE - WINDOW), 1)
+                np.add.at(edge, first + 1, -1)
+                hashes = run_hashes(tokens, WINDOW)[0][np.cumsum(edge)[:len(tokens) - WINDOW + 1] > 0].view(np.int64)
+        touched = hashes is not None and not copy
+        joined = b" ".join(tokens)
+        rows.append((shard, doc_id, len(tokens), joined.decode("utf-8", "surrogatepass") if touched else None,
+                     _digest(b"") if copy else None if touched else _digest(joined), hashes, copy > 0))
+        size += len(joined)
+        if size > 4 << 20:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _LOCATED.types)], _LOCATED)
+            rows, size = [], 0
+    if rows:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _LOCATED.types)], _LOCATED)
 
 
 def _digest(text: bytes) -> str:
@@ -192,28 +218,25 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in small([docs], 500):
                 if recurring is None:
                     recurring, parts = np.sort(np.concatenate(parts)), []
-                texts = part.drop_columns(["starts", "hashes"]).to_pylist()
-                for doc, starts, own_hashes in zip(texts, part.column("starts"), part.column("hashes")):
-                    rows.append(_cut(doc, starts.values.to_numpy(), own_hashes.values.to_numpy(), recurring))
+                rows += [_cut(doc_id, text.split(" "), recurring) for doc_id, text in zip(
+                    part.column("doc_id").to_pylist(), part.column("text").to_pylist())]
         if rows:
             yield _result(rows)
 
 
-def _cut(doc: dict, starts: np.ndarray, hashes: np.ndarray, recurring: np.ndarray) -> tuple:
-    n = doc["n_words"]
-    if doc["copied"]:
-        return doc["doc_id"], n, n, [{"start": 0, "end": n}], doc["digest"]
-    tokens, spans, kept, end = doc["text"].split(" "), [], [], 0
-    place = np.minimum(np.searchsorted(recurring, hashes), max(0, len(recurring) - 1))
-    found = recurring[place] == hashes if len(recurring) else np.zeros(len(hashes), bool)
-    for s in starts[found].tolist():
-        if spans and s <= end:
-            spans[-1]["end"] = s + WINDOW
-        else:
-            kept += tokens[end:s]
-            spans.append({"start": s, "end": s + WINDOW})
-        end = s + WINDOW
-    return doc["doc_id"], n, sum(s["end"] - s["start"] for s in spans), spans, _digest(" ".join(kept + tokens[end:]).encode("utf-8", "surrogatepass"))
+def _cut(doc_id: int | None, tokens: list[str], recurring: np.ndarray) -> tuple:
+    n, spans, kept, end = len(tokens), [], [], 0
+    if len(recurring):
+        hashes = run_hashes([w.encode("utf-8", "surrogatepass") for w in tokens], WINDOW)[0].view(np.int64)
+        place = np.minimum(np.searchsorted(recurring, hashes), len(recurring) - 1)
+        for s in np.flatnonzero(recurring[place] == hashes).tolist():
+            if spans and s <= end:
+                spans[-1]["end"] = s + WINDOW
+            else:
+                kept += tokens[end:s]
+                spans.append({"start": s, "end": s + WINDOW})
+            end = s + WINDOW
+    return doc_id, n, sum(s["end"] - s["start"] for s in spans), spans, _digest(" ".join(kept + tokens[end:]).encode("utf-8", "surrogatepass"))
 
 
 def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,34 +258,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(1 + size // SHARD_BYTES)).cast("int").alias("shard")
-    anchors = docs.select(shard, "text").mapInArrow(_anchors, "phrase binary, shard int, n bigint")
-    total = F.sum("n").over(Window.partitionBy("phrase"))  # a row for each shard and batch at most
-    confirmed = anchors.withColumn("total", total).where("total > 1").select("shard", "phrase").distinct()
+    anchors = stored(docs.select(shard, "text").mapInArrow(_anchors, "phrase bigint, shard int, n bigint"), "anchors")
+    # A phrase in very many documents is met in a join, which Spark can split, not in one group.
+    often = anchors.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1").select("phrase")
+    confirmed = anchors.join(often, "phrase").select("shard", "phrase").distinct()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.md5("text").alias("digest")).where("digest is not null")
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = (texts.join(groups, "digest")
               .select("doc_id", F.when(F.col("doc_id").eqNullSafe(F.col("first")), 1).otherwise(2).alias("kind"), "digest"))
 
-    rows = (confirmed.select("shard", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("doc_id"),
-                             F.col("phrase").cast("string").alias("data"))
+    none = F.lit(None).cast("string")
+    rows = (confirmed.select("shard", F.lit(0).alias("kind"), F.col("phrase").alias("number"), none.alias("data"))
             .union(copies.select(shard, "kind", "doc_id", "digest"))
             .union(docs.select(shard, F.lit(3), F.col("doc_id").cast("bigint"), "text")))
-    located = (rows.repartition("shard").sortWithinPartitions("shard", "kind")
+    located = (rows.repartition("shard").sortWithinPartitions("shard", "kind", F.when(F.col("kind") == 0, F.col("number")))
                .mapInArrow(_locate, "shard int, doc_id bigint, n_words bigint, text string, digest string, "
-                                    "starts array<int>, hashes array<bigint>, copied boolean"))
+                                    "hashes array<bigint>, copied boolean"))
     located = stored(located, "passages")
 
-    # A window in very many documents is one row for each shard before its rows meet.
-    windows = located.where("starts is not null").select("shard", F.explode("hashes").alias("hash"))
-    counted = windows.groupBy("hash", "shard").agg(F.count("*").alias("n"))
-    recurring = (counted.withColumn("total", F.sum("n").over(Window.partitionBy("hash"))).where("total > 1")
-                 .select("shard", "hash"))
-    # Lists are empty, not null: Spark takes far longer to hand batches with many null lists to Python.
-    nothing = [(F.array() if t.startswith("array") else F.lit(None)).cast(t).alias(c) for c, t in located.dtypes if c != "shard"]
-    touched = (recurring.select("shard", "hash", *nothing)
-               .union(located.where("starts is not null").select("shard", F.lit(None).cast("bigint"), *located.columns[1:])))
+    windows = located.where("hashes is not null").select("shard", F.explode("hashes").alias("hash"))
+    counted = windows.groupBy("hash", "shard").agg(F.count("*").alias("n"))  # a row for each shard, however common
+    often = counted.groupBy("hash").agg(F.sum("n").alias("total")).where("total > 1").select("hash")
+    recurring = counted.join(often, "hash").select("shard", "hash")
+    touched = (recurring.select("shard", "hash", F.lit(None).cast("bigint").alias("doc_id"), none.alias("text"))
+               .union(located.where("text is not null").select("shard", F.lit(None).cast("bigint"), "doc_id", "text")))
     cut = (touched.repartition("shard").sortWithinPartitions("shard", F.col("hash").asc_nulls_last())
            .mapInArrow(_remove, RESULT))
-    untouched = located.where("starts is null").select("doc_id", "n_words", "copied", "digest")
+    untouched = located.where("text is null").select("doc_id", "n_words", "copied", "digest")
     return cut.union(untouched.mapInArrow(_untouched, RESULT))
