@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import small, with_fields
+from eventide.llm.tables import small, with_fields, with_new_text
 
 WINDOW = 10                # words of a phrase; a shorter item is one phrase
 BLOCK_BYTES = 32 << 20     # benchmark text searched at a time
@@ -231,5 +231,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> D
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with benchmark passages cut out of ``text``; clean documents stay as they are."""
-    return find_passages(docs, benchmark, cut=True).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with benchmark passages cut out of ``text``; clean documents and other columns stay as they are."""
+    return with_new_text(docs, lambda texts: find_passages(texts, benchmark, cut=True))

@@ -69,12 +69,14 @@ def plain(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-# Letters of other scripts that look like ASCII ones.
-LOOKALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
-    "ο": "o", "α": "a", "ν": "v", "ι": "i", "ρ": "p", "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M",
-    "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X", "Ο": "O", "Α": "A", "Β": "B", "Ε": "E",
-}
+# Letters of other scripts that look like ASCII ones, script by script.
+_ALIKE = (
+    ("авекмнорстухһіјѕԁԛԝ", "abekmhopctyxhijsdqw"),
+    ("АВЕКМНОРСТУХІЈЅԚԜ", "ABEKMHOPCTYXIJSQW"),
+    ("αικνορτυχ", "aikvoptux"),
+    ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
+)
+LOOKALIKES = {c: plain for letters, alike in _ALIKE for c, plain in zip(letters, alike)}
 HIDDEN = "​‌‍⁠﻿­"
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
            "six": "6", "seven": "7", "eight": "8", "nine": "9"}
@@ -84,13 +86,19 @@ _NEXT = rf"(?=(?:{_WORDS}|[0-9]+)(?![\w@%+]))"
 _SPELLED_DIGIT = re.compile(rf"(?:(?<=[0-9])[ -])?(?<![A-Za-z])({_WORDS})(?![A-Za-z])(?:[ -]{_NEXT})?", re.I)
 _AFTER = "|".join(rf"(?<=\b{w})" for w in SPELLED)
 _COMMA = re.compile(rf"(?:{_AFTER}),\s*{_NEXT}|(?<=[0-9]),\s*(?=(?:{_WORDS})(?![\w@%+]))", re.I)
-_BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]\s*", re.I)
+_BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]\s*|\s+[-_*]+(at|dot)[-_*]+\s+", re.I)
 # After these words "dot" is a noun, unless a common ending follows.
 _NOUN = "".join(rf"(?<!\b{w})" for w in ("the", "a", "an", "this", "that", "each", "every", "no"))
 ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|us"
 _DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_NOUN}|(?=\s+dot\s+(?:{ENDINGS})\b))\s+dot\s+(?=[A-Za-z0-9])", re.I)
-_AT = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2})", re.I)
-_HINT = re.compile(r"[^\x00-ɏ]|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9]"
+# Before a written dot, "at" is a sign only if the ending is a common one and no verb or pronoun stands before it.
+_PROSE = "".join(rf"(?<!\b{w})" for w in "is are was were be been am it us me we you him her them they out up".split()) + "(?<!ed)(?<!ing)(?<!able)"
+_AT = re.compile(rf"(?<=[A-Za-z0-9]){_PROSE}\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+(?:{ENDINGS}|it|ca|ch|at|nl|au|jp)\b)", re.I)
+_SPELLED_AT = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2})", re.I)
+_LOOSE_AT = re.compile(r"(?<=[A-Za-z0-9])\s+@\s*(?=[A-Za-z0-9])|(?<=[A-Za-z0-9])@\s+(?=[A-Za-z0-9])")
+_LOOSE_DOT = re.compile(r"(?<=[A-Za-z0-9])\s+\.\s*(?=[A-Za-z]{2})")
+_IN_DOMAIN = re.compile(r"@[A-Za-z0-9.-]+$")
+_HINT = re.compile(r"[^\x00-ɏ]|\s@|@\s|\s[-_*]+(?:at|dot)[-_*]+\s|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9]"
                    rf"|\b(?:{_WORDS})\b[ ,.()-]+(?:{_WORDS}|[0-9])|[0-9][ ,.()-]+(?:{_WORDS})\b", re.I)
 
 
@@ -108,6 +116,8 @@ class Rewritten:
         for m in pattern.finditer(self.text):
             s, e = m.span()
             written = new(m)
+            if written == m.group():
+                continue
             text += [self.text[at:s], written]
             starts += self.starts[at:s] + [self.starts[s]] * len(written)
             ends += self.ends[at:s] + [self.ends[e - 1]] * len(written)
@@ -120,12 +130,17 @@ def _plain_character(m: re.Match[str]) -> str:
     c = m.group()
     if c in HIDDEN:
         return ""
-    folded = LOOKALIKES.get(c) or unicodedata.normalize("NFKC", c)
+    folded = LOOKALIKES.get(c) or str(unicodedata.decimal(c, "")) or unicodedata.normalize("NFKC", c)
     return folded if folded.isascii() else c
 
 
 def _sign(m: re.Match[str]) -> str:
-    return "@" if m.group(1).lower() in ("at", "@", "arroba") else "."
+    return "@" if (m.group(1) or m.group(2)).lower() in ("at", "@", "arroba") else "."
+
+
+def _dot_of_domain(m: re.Match[str]) -> str:
+    """A dot between spaces belongs to an address if it follows the beginning of a domain."""
+    return "." if _IN_DOMAIN.search(m.string[max(0, m.start() - 80):m.start()]) else m.group()
 
 
 def disguised(text: str) -> list[Span]:
@@ -137,16 +152,24 @@ def disguised(text: str) -> list[Span]:
     view.replace(_BRACKETED, _sign)
     view.replace(_COMMA, lambda m: " ")
     view.replace(_SPELLED_DIGIT, lambda m: SPELLED[m.group(1).lower()])
+    spelled = _DOT.search(view.text) is not None
     view.replace(_DOT, lambda m: ".")
-    view.replace(_AT, lambda m: "@")
-    return [(view.starts[s], view.ends[e - 1], kind) for s, e, kind in plain(view.text)]
+    view.replace(_SPELLED_AT if spelled else _AT, lambda m: "@")
+    view.replace(_LOOSE_AT, lambda m: "@")
+    view.replace(_LOOSE_DOT, _dot_of_domain)
+    return sorted((view.starts[s], view.ends[e - 1], kind) for s, e, kind in plain(view.text))
 
 
 def find(text: str | None) -> tuple[list[Span], list[Span]]:
     """The plain identifiers, and the disguised ones that lie in none of them."""
     text = text or ""
-    base = plain(text)
-    more = [d for d in disguised(text) if not any(s <= d[0] and d[1] <= e for s, e, _ in base)]
+    base, more, at, reach = plain(text), [], 0, 0
+    for d in disguised(text):
+        while at < len(base) and base[at][0] <= d[0]:
+            reach = max(reach, base[at][1])
+            at += 1
+        if d[1] > reach:
+            more.append(d)
     return base, more
 
 

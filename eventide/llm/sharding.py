@@ -2,13 +2,15 @@
 
 Records are ordered by a key.  A sample that draws records in proportion to
 their size gives quantiles that cut the key space into ranges of about equal
-bytes.  A range that still holds far too much, because one key is very common,
+bytes.  A key so common that several quantiles fall on it gets a range of its own, which
 is subdivided.  The exact sizes of the ranges, a small table, then tell where
 each shard begins and ends.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +35,16 @@ def assign_shards(records: DataFrame, shards: int, key: str, size: str, tie: str
     draws = F.floor(F.col(size) * rate + F.rand(seed)).cast("int")  # its expectation is size * rate
     drawn = records.select(F.col(key).alias("k"), draws.alias("n")).where("n > 0 and k is not null")
     sample = sorted(k for k, n in drawn.collect() for _ in range(n))
-    splitters = sorted({sample[i * len(sample) // RANGES] for i in range(1, RANGES)}) if sample else []
+    quantiles = Counter(sample[i * len(sample) // RANGES] for i in range(1, RANGES)) if sample else Counter()
+    hot = {k for k, n in quantiles.items() if n > 1}
+    splitters = sorted(set(quantiles) | {k + 1 for k in hot if k + 1 < 1 << 63})
+    own = [i + 1 for i, k in enumerate(splitters) if k in hot]  # ranges that hold one key
 
     ranged = records.withColumn("__range", range_of(F.col(key), splitters))
     quota = max(1, total // RANGES)
     parts = (ranged.groupBy("__range").agg(F.sum(size).alias("__bytes"))
-             .select("__range", F.ceil(F.col("__bytes") / (2 * quota)).alias("__parts")))  # at most RANGES rows
+             .select("__range", F.when(F.col("__range").isin(own), F.ceil(F.col("__bytes") / (2 * quota)))
+                     .otherwise(1).alias("__parts")))  # at most 2 * RANGES rows
     part = F.pmod(F.xxhash64(tie), F.col("__parts"))
     ranged = ranged.join(F.broadcast(parts), "__range").withColumn("__part", part).drop("__parts")
 

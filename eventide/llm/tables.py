@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +33,16 @@ def with_fields(df: DataFrame, ddl: str) -> StructType:
     return StructType(df.schema.fields + StructType.fromDDL(ddl).fields)
 
 
+def with_new_text(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the ``text`` that ``change`` gives them.
+
+    Its other columns stay as they are, also those named like results of ``change``.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("__others")
+    changed = change(docs.select("doc_id", "text", others))
+    return changed.select(*[F.col("text") if c == "text" else F.col(f"__others.`{c}`") for c in docs.columns])
+
+
 def range_of(key: Column, splitters: list[int]) -> Column:
     """How many splitters are at or below ``key``: a two-level lookup."""
     if not splitters:

@@ -61,3 +61,11 @@ def test_empty_tables(spark, documents, nothing):
     empty = spark.createDataFrame([], "item_id bigint, text string")
     assert find_passages(nothing, empty).count() == 0
     assert find_passages(documents, empty).where("size(spans) > 0").count() == 0
+
+
+def test_columns_named_like_results_stay(spark):
+    docs = spark.createDataFrame([(1, "kept one two three", 5, "x", "y"), (2, None, 6, "x", "y")], "doc_id long, text string, n_words int, spans string, items string")
+    benchmark = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    got = remove_passages(docs, benchmark)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, "kept ", 5, "x", "y"), (2, None, 6, "x", "y")]

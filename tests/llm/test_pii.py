@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +54,11 @@ def test_plain_identifiers_match_their_patterns(text):
     ("phone", "call |+1.415.five-five-five.0199| today"),
     ("ip", "host |one nine two dot one six eight dot one dot two zero| is up"),
     ("ip", "host |one zero.0.0.1| is up"),
+    ("email", "mail |jo @ example . com| ok"),
+    ("email", "mail |jo -at- example -dot- com| ok"),
+    ("email", "mail |ΚΑΤΕ@example.com| ok"),
+    ("email", "mail |һelp@example.com| ok"),
+    ("ip", "host |١٠.٠.٠.١| is up"),
 ])
 def test_disguises_are_found_in_place(kind, marked):
     before, inside, _ = marked.split("|")
@@ -73,6 +79,19 @@ def test_ordinary_words_are_left_alone():
     assert find("We met at noon. Look at the dot on the map, one two three.") == ([], [])
 
 
+@pytest.mark.parametrize("text", ["The best of them is at node.js and others", "Visit us at example.com", "They stayed at St.Johns",
+                                  "It is available at example.com", "A pause . then more @ noon"])
+def test_prose_about_places_is_left_alone(text):
+    assert find(text) == ([], [])
+
+
+def test_many_addresses_do_not_take_long():
+    text = "а " + " ".join(f"made{i}@example.com" for i in range(100_000))
+    start = time.perf_counter()
+    assert [len(x) for x in find(text)] == [100_000, 0]
+    assert time.perf_counter() - start < 30
+
+
 def test_long_runs_do_not_take_long():
     assert plain("1" * 200_000 + "a" * 200_000 + "." * 1000 + "@" * 1000) == []
 

@@ -22,6 +22,16 @@ def test_equal_bytes_and_gapless_slots(spark, hot):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * 900
 
 
+def test_equal_keys_stay_together_beside_a_hot_one(spark):
+    rows = spark.range(9000).select("id", F.lit(10).alias("size"), F.when(F.col("id") < 4000, F.lit(0).cast("bigint"))
+                                    .when(F.col("id") < 5000, F.floor(F.col("id") / 4)).otherwise(F.xxhash64("id")).alias("key"))
+    shards = defaultdict(set)
+    for r in assign_shards(stored(rows, "test-rows"), 16, "key", "size", "id").collect():
+        shards[r.key].add(r.shard)
+    split = [s for k, s in shards.items() if k and len(s) > 1]
+    assert len(shards[0]) > 5 and len(split) <= 15 and all(max(s) - min(s) == 1 for s in split)
+
+
 def test_one_record_larger_than_a_shard_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, 10**6, 5)] + [(i // 2, 10, i // 2) for i in range(100)], "id bigint, size bigint, key bigint")
     got = assign_shards(stored(rows, "test-rows"), 4, "key", "size", "id").collect()
