@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import contamination, packing, quality, simhash, templates
-from eventide.llm.tables import read, stored
+from eventide.llm.tables import read, stored, with_new_text
 
 QUALITY_THRESHOLD = 0.3
 
@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines whose template recurs across them."""
-    return _with_length(templates.drop_boilerplate(docs).select(docs.columns))
+    return _with_length(with_new_text(docs, templates.drop_boilerplate))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

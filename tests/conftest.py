@@ -17,6 +17,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("eventide-tests")
+        .config("spark.driver.memory", "6g")  # one process runs every test
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
