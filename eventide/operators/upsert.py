@@ -70,3 +70,27 @@ def as_of(versions: DataFrame, when: str) -> DataFrame:
     """The version of each event that was valid at a time."""
     at = F.lit(when).cast("timestamp")
     return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def log_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one log into another: rows ``added``, ``removed`` or ``changed``, nulls compared like values.
+
+    Columns: ``change`` and those of the log, with the new values (the old ones of a removed row).
+    Both logs meet in one grouping by key, which holds a UUID and so spreads evenly.
+    """
+    values = F.struct(*_VALUES)
+    none = F.lit(None).cast(old.select(values.alias("v")).schema["v"].dataType)
+    both = (old.select(*LOG_KEY, values.alias("before"), none.alias("after"))
+            .union(new.select(*LOG_KEY, none, values)).groupBy(*LOG_KEY).agg(F.max("before").alias("before"), F.max("after").alias("after")))
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(~F.col("before").eqNullSafe(F.col("after")), "changed"))
+    now = F.coalesce("after", "before").alias("now")
+    return (both.select(change.alias("change"), *LOG_KEY, now).where("change is not null")
+            .select("change", *LOG_KEY, *[F.col(f"now.{c}").alias(c) for c in _VALUES]))
+
+
+def apply_difference(log: DataFrame, difference: DataFrame) -> DataFrame:
+    """The log that :func:`log_difference` compared this one with."""
+    columns = LOG.fieldNames()
+    kept = log.join(difference.select(*LOG_KEY), list(LOG_KEY), "left_anti")
+    return kept.select(*columns).union(difference.where("change != 'removed'").select(*columns))

@@ -270,3 +270,9 @@ def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
 def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many customers get from viewing to filling the basket to buying within a week."""
     return customers.funnel(read_log(spark, root))
+
+
+def log_difference(spark: SparkSession, root: str) -> DataFrame:
+    """What the later writes really alter in the stored log: rows added, and rows whose values differ."""
+    log = read_log(spark, root)
+    return upsert.log_difference(log, upsert.upsert_log(log, read_changes(spark, root)))

@@ -90,6 +90,15 @@ def test_a_repaired_log_needs_no_repair(spark, data_dir):
     assert once.count() < log.count() and rows(audits.without_retries(once)) == rows(once)
 
 
+def test_a_difference_turns_one_log_into_the_other(spark, data_dir):
+    old = batch.event_scan(spark, f"{data_dir}/odd")
+    new = batch.event_log_upsert(spark, f"{data_dir}/odd").where("pmod(hash(event_uuid), 5) != 0")
+    for a, b in ((old, new), (new, old), (old, old)):
+        difference = upsert.log_difference(a, b)
+        assert rows(upsert.apply_difference(a, difference)) == rows(b)
+    assert difference.count() == 0
+
+
 def test_reports_as_of_a_past_time(spark):
     log = _log(spark, [("a", 0, "VIEW")])
     at = lambda s: T0 + dt.timedelta(seconds=s)

@@ -30,6 +30,7 @@ JOB_SQL = {
     "retried_writes": "repeated_writes",
     "counter_rollup": "folded_count_tables",
     "log_repair": "repaired_log_counts",
+    "log_difference": "altered_events",
     "event_log_versions": "event_versions",
     "weekly_retention": "retention_by_first_week",
     "purchase_funnel": "customers_per_funnel_step",
