@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.wire import encode_wire_array
-from eventide.operators.ranking import DEFAULT_HOT_ROWS, split_row_number
+from eventide.operators.ranking import DEFAULT_SEGMENT_ROWS, split_row_number
 from eventide.schemas import LOG_FIELDS, LOG_ORDER
 
 
@@ -64,18 +64,13 @@ def customer_events_sql(spark, log: DataFrame, customer: str, n: int = 5) -> Dat
     return spark.sql(FIRST_EVENTS_OF_CUSTOMER_SQL, args={"customer": customer, "n": n}, log=log)
 
 
-def customer_timeline(
-    log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def customer_timeline(log: DataFrame, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
     """Every row numbered by its position in its customer's history.
 
     Columns: customer_id, event_uuid, id, rn (bigint, from 1, no gaps).
     Hot customers are split across tasks; see :mod:`eventide.operators.ranking`.
     """
-    keyed = log.select("customer_id", *LOG_ORDER)
-    numbered = split_row_number(
-        keyed, "customer_id", _order(False), "event_ts", "rn", hot_rows
-    )
+    numbered = split_row_number(log.select("customer_id", *LOG_ORDER), "customer_id", list(LOG_ORDER), "rn", segment_rows)
     return numbered.select("customer_id", "event_uuid", "id", F.col("rn").cast("long").alias("rn"))
 
 

@@ -2,13 +2,14 @@
 
 ``row_number() over (partition by key order by ...)`` sends every row of a key
 to one task, so a key holding a third of the data would be sorted by a single
-task.  :func:`split_row_number` cuts each hot key into consecutive time
-segments of the first ordering column, numbers rows within (key, segment) in
-parallel, and adds the row count of the key's earlier segments.
-
-Segments end at quantiles of the key's own times, so they are about equal however
-its rows bunch.  Fewer than ``N / hot_rows`` keys of ``N`` rows can be hot; the
-planner chooses by size whether to broadcast what is known of them.
+task.  :func:`split_row_number` cuts keys into consecutive segments of the full
+order, numbers the rows of each segment in parallel, and adds the row count of the
+key's earlier segments.
+
+A segment begins at every so many-th row, chosen by a hash of the row.  A key
+therefore has segments in proportion to its rows, however they bunch, and most keys have one.
+Rows with equal times are cut apart by the later ordering columns.  The hash always chooses the same
+rows, so a task that runs again after a lost executor cuts alike.
 """
 
 from __future__ import annotations
@@ -16,43 +17,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split across tasks.
-DEFAULT_HOT_ROWS = 2_000_000
-# Segments of a hot key.
-SEGMENTS = 256
+# Rows in a segment, on average.
+DEFAULT_SEGMENT_ROWS = 500_000
+# Segments of all keys together, about.  Larger tables get larger segments, so that
+# what is known of the segments can always be broadcast (some 2 MB).
+MOST_SEGMENTS = 16_384
+
+
+def _segment(place: Column) -> Column:
+    """How many of the key's sorted ``__cuts`` are at or before ``place``: first by every ``__step``-th, then between two."""
+    block = F.size(F.filter("__firsts", lambda cut: cut <= place))
+    begin = (block - 1) * F.col("__step")
+    inside = F.size(F.filter(F.slice("__cuts", begin + 1, F.col("__step")), lambda cut: cut <= place))
+    return F.when(F.col("__cuts").isNull() | (block == 0), 0).otherwise(begin + inside)
 
 
-def split_row_number(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    split_on: str,
-    rn: str = "rn",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Add ``rn``: the 1-based position of each row within its ``key``.
+def split_row_number(df: DataFrame, key: str, order: list[str], rn: str = "rn",
+                     segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Add ``rn``: the 1-based position of each row within its ``key``, ascending by the columns ``order``.
 
-    ``order`` is the full ordering and must begin with ascending ``split_on``
-    (a timestamp), so that time segments are contiguous runs of the order.
+    Rows without a key are numbered together, in one segment.  Rows that are equal in
+    ``order`` lie in one segment too, and are numbered in any order.
     """
-    us = F.unix_micros(F.col(split_on))
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(hot_rows)).select(key)
-    quantiles = [i / SEGMENTS for i in range(1, SEGMENTS)]
-    cuts = (df.select(key, us.alias("__us")).join(hot, key).groupBy(key)
-            .agg(F.percentile_approx("__us", quantiles, 10 * SEGMENTS).alias("__cuts")))
-    segment = F.size(F.filter("__cuts", lambda cut: cut < us))
-    segmented = df.join(cuts, key, "left").withColumn("__seg", F.when(F.col("__cuts").isNull(), 0).otherwise(segment))
-    local = segmented.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(key, "__seg").orderBy(*order))
-    )
+    place = F.struct(*order)
+    every = max(segment_rows, df.count() // MOST_SEGMENTS)
+    chosen = df.where(F.pmod(F.xxhash64(key, *order), F.lit(every)) == 0)
+    cuts = chosen.groupBy(key).agg(F.array_sort(F.collect_set(place)).alias("__cuts"))
+    cuts = cuts.withColumn("__step", F.ceil(F.sqrt(F.size("__cuts"))).cast("int"))
+    cuts = F.broadcast(cuts.withColumn("__firsts", F.expr("transform(sequence(1, size(__cuts), __step), i -> __cuts[i - 1])")))
+
+    split = df.join(cuts, key).select(key, _segment(place).alias("__seg"))  # only keys of several segments
     before = Window.partitionBy(key).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        segmented.where(F.col("__cuts").isNotNull())
-        .groupBy(key, "__seg")
-        .agg(F.count(F.lit(1)).alias("__size"))
-        .select(key, "__seg", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    )
-    numbered = local.join(offsets, [key, "__seg"], "left").withColumn(
-        rn, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))
-    )
-    return numbered.drop("__cuts", "__seg", "__local", "__offset")
+    offsets = (split.groupBy(key, "__seg").agg(F.count("*").alias("__n"))
+               .select(key, "__seg", F.sum("__n").over(before).alias("__before")))
+    segmented = df.join(cuts, key, "left").select(*df.columns, _segment(place).alias("__seg"))
+    local = segmented.withColumn("__nth", F.row_number().over(Window.partitionBy(key, "__seg").orderBy(*order)))
+    numbered = local.join(F.broadcast(offsets), [key, "__seg"], "left")
+    return numbered.select(*[c for c in df.columns if c != rn], (F.col("__nth") + F.coalesce("__before", F.lit(0))).alias(rn))

@@ -48,12 +48,12 @@ def test_job_matches_sql(spark, data_dir, scale, job):
 
 
 def test_customer_timeline_split_path_is_exact(spark, data_dir):
-    """With a tiny hot threshold every busy customer is split; numbers stay exact."""
+    """With tiny segments every busy customer is split; numbers stay exact."""
     from eventide.operators.history import customer_timeline
     from eventide.sources.tables import read_log
 
     root = f"{data_dir}/odd"
     log = read_log(spark, root)
-    got = customer_timeline(log, hot_rows=7)
+    got = customer_timeline(log, segment_rows=7)
     _, want = duck(root, load("customer_positions"))
     assert rows(got) == want

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide import schemas
 from eventide.operators import counts, history, reports, upsert
+from eventide.operators.ranking import split_row_number
 from eventide.plans.count_tables import add_counts, replace_counts
 from eventide.sources.tables import read_log, register_tables
 from tests.helpers import rows
@@ -63,12 +64,29 @@ def test_hot_customer_split_matches_plain_numbering(spark):
     items = [("hot", s // 3, f"u{s:04d}", str(s % 7), "V", None) for s in range(400)]
     items += [("cold", s, f"v{s}", "1", "V", None) for s in range(5)]
     log = _log(spark, items)
-    plain = history.customer_timeline(log, hot_rows=10**9)
-    split = history.customer_timeline(log, hot_rows=13)
-    assert rows(plain) == rows(split)
+    plain = history.customer_timeline(log, segment_rows=10**9)
+    for size in (1, 13):
+        assert rows(history.customer_timeline(log, segment_rows=size)) == rows(plain)
+    split = history.customer_timeline(log, segment_rows=13)
     assert sorted(r.rn for r in split.where("customer_id = 'hot'").collect()) == list(range(1, 401))
 
 
+def test_events_of_one_moment_are_split_too(spark):
+    log = _log(spark, [("hot", 0, f"u{s // 2:04d}", str(s), "V", None) for s in range(300)])
+    place = {(f"u{s // 2:04d}", str(s)) for s in range(300)}
+    want = {p: n for n, p in enumerate(sorted(place), 1)}
+    timeline = history.customer_timeline(log, segment_rows=10)
+    assert {(r.event_uuid, r.id): r.rn for r in timeline.collect()} == want
+    numbered = split_row_number(log.withColumn("rn", F.lit("old")), "customer_id", ["event_uuid", "id"], segment_rows=10)
+    assert sorted(r.rn for r in numbered.collect()) == list(range(1, 301))
+
+
+def test_rows_without_a_key_are_numbered_together(spark):
+    log = _log(spark, [(None, s, f"u{s}", "1", "V", None) for s in range(30)] + [("c", 0, "u", "1", "V", None)])
+    numbered = split_row_number(log, "staff_id", ["event_ts", "event_uuid"], segment_rows=3)
+    assert sorted(r.rn for r in numbered.collect()) == list(range(1, 32))
+
+
 def test_upsert_rules_and_idempotence(spark):
     log = _log(spark, [("c", 0, "u1", "1", "BUY", "s1"), ("c", 1, "u2", "1", "BUY", "s1")])
     ch = spark.createDataFrame(
