@@ -151,10 +151,16 @@ class Phrases:
         spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
         items: dict[int, set[str]] = defaultdict(set)
         if parts:
-            index, origin = PhraseIndex(np.concatenate(parts)), np.concatenate(origins)
+            text, origin = np.concatenate(parts), np.concatenate(origins)
+            index, present = PhraseIndex(text), np.zeros(len(self.numbers) + 2, bool)
+            present[text] = True
             firsts = np.concatenate([[0], np.cumsum(np.array(sizes) + 1)])
             for length, phrases, owners in self.groups:
-                which, position = index.find(phrases)
+                possible = np.arange(len(phrases))
+                for column in phrases.T:  # most of a large benchmark holds some word that these texts lack
+                    possible = possible[present[column[possible]]]
+                which, position = index.find(phrases[possible])
+                which = possible[which]
                 at = origin[position]
                 doc = np.searchsorted(firsts, at, "right") - 1
                 for d, start, w in zip(doc.tolist(), (at - firsts[doc]).tolist(), which.tolist()):
@@ -197,7 +203,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, cut: bool = False) -> D
     docs = docs.drop(*added)
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))  # equal texts of many items are spread
     types = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
     schema = with_fields(docs, "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>")
     names, text_at = docs.columns, docs.columns.index("text")

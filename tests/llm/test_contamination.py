@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from eventide.llm import contamination
 from eventide.llm.contamination import WINDOW, PhraseIndex, find_passages, remove_passages
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -49,6 +50,17 @@ def test_matches_brute_force_and_leaves_clean_documents(spark, prose, documents)
         assert r.text == text if not hit else split(r.text) == [w for p, w in enumerate(split(text)) if p not in hit]
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, prose, documents, monkeypatch):
+    items = items_of(prose) + [(i, "one TWO one") for i in range(20, 60)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    whole = {r.doc_id: r for r in find_passages(documents, benchmark).collect()}
+    cut = {r.doc_id: r.text for r in remove_passages(documents, benchmark).collect()}
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 300)
+    assert {r.doc_id: r for r in find_passages(documents, benchmark).collect()} == whole
+    assert {r.doc_id: r.text for r in remove_passages(documents, benchmark).collect()} == cut
+    assert any(r.spans for r in whole.values())
+
+
 def test_index_finds_all_places():
     text = np.random.default_rng(1).integers(1, 4, 500)
     phrases = np.array([[1, 2, 3], [3, 3, 3], [9, 9, 9], [1, 1, 2]])
