@@ -17,8 +17,8 @@ def stretch_of(ts: str, seconds: int) -> Column:
 
 
 def latest_before(left: DataFrame, right: DataFrame, by: str, ts: str, value: str, found_ts: str, found: str,
-                  within: str, stretch_seconds: int = 3600) -> DataFrame:
-    """Add to ``left`` the latest row of ``right`` with the same ``by``, at or before its ``ts``.
+                  within: str, stretch_seconds: int = 3600, strict: bool = False) -> DataFrame:
+    """Add to ``left`` the latest row of ``right`` with the same ``by``, at or before its ``ts`` (only before, if ``strict``).
 
     ``found_ts`` and ``found`` are that row's ``ts`` and ``value`` (the greatest if several share the
     time), or null if there is none within the interval ``within``.  Columns of ``left`` that are named
@@ -29,7 +29,7 @@ def latest_before(left: DataFrame, right: DataFrame, by: str, ts: str, value: st
     rows = (left.select(by, ts, F.struct(*left.columns).alias("__row"), F.lit(None).cast(right.select(offer.alias("o")).schema["o"].dataType).alias("__offer"))
             .unionByName(right.select(by, ts, offer.alias("__offer")), allowMissingColumns=True)
             .withColumn("__stretch", stretch_of(ts, stretch_seconds)).withColumn("__us", F.unix_micros(ts)))
-    inside = Window.partitionBy(by, "__stretch").orderBy("__us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(by, "__stretch").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
     near = rows.withColumn("__near", F.max("__offer").over(inside)).where("__row is not null")
     earlier = Window.partitionBy(by).orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = (rows.groupBy(by, "__stretch").agg(F.max("__offer").alias("__last"))

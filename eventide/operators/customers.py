@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.asof import stretch_of
+from eventide.operators.asof import latest_before, stretch_of
 
 FUNNEL = ("VIEW", "BASKET_ADD", "BUY")
 DAY_US = 86_400_000_000
@@ -77,6 +77,33 @@ def funnel(log: DataFrame, steps: tuple[str, str, str] = FUNNEL, days: int = 7,
                                              for i, s in enumerate(steps, 1)])))
 
 
+def repeat_purchases(log: DataFrame, within: str = "14 days", stretch_seconds: int = 3600) -> DataFrame:
+    """Purchases by customers who had bought before and returned something: buy, return, buy again.
+
+    A row per such purchase, with the latest return before it and the latest purchase before that.
+    Each comes strictly later than the one before, at most ``within`` that time.  Matches may overlap: a
+    purchase can end one and begin another, and a return can lie in several.  Of several rows at one
+    time the greatest id is named.
+    """
+    named = lambda kind, at: log.where(F.col("event_type") == kind).select("customer_id", F.col("event_ts").alias(at), "event_uuid", "id")
+    returned = latest_before(named("BUY", "bought_at"), named("RETURN", "bought_at"), "customer_id", "bought_at", "id",
+                             "returned_at", "return_id", within, stretch_seconds, strict=True).where("returned_at is not null")
+    first = latest_before(returned, named("BUY", "returned_at"), "customer_id", "returned_at", "id",
+                          "first_bought_at", "first_id", within, stretch_seconds, strict=True).where("first_bought_at is not null")
+    return first.select("customer_id", "event_uuid", "id", "bought_at", "returned_at", "return_id", "first_bought_at", "first_id")
+
+
+def busiest_customers(log: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with most events on each UTC day, ranked from 1; of equally busy ones the smaller id comes first.
+
+    Events are counted per task before they are shuffled, and each task passes on only its first ``n`` customers a day.
+    """
+    counted = log.groupBy(_day("event_ts").alias("day"), "customer_id").agg(F.count("*").alias("events"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("events"), "customer_id"))
+    return (counted.withColumn("rank", rank).where(F.col("rank") <= n)
+            .select(F.date_from_unix_date("day").alias("day"), "rank", "customer_id", "events"))
+
+
 def daily_customers(log: DataFrame) -> DataFrame:
     """A sketch of the distinct customers of every UTC day and event type.  Sketches of any days can be united."""
     return log.groupBy(_day("event_ts").alias("day"), "event_type").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))

@@ -272,6 +272,16 @@ def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     return customers.funnel(read_log(spark, root))
 
 
+def repeat_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase made within two weeks of a return, with that return and the purchase before it."""
+    return customers.repeat_purchases(read_log(spark, root))
+
+
+def busiest_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ten customers with most events on each day, to find robots and shared accounts."""
+    return customers.busiest_customers(read_log(spark, root), n)
+
+
 def log_difference(spark: SparkSession, root: str) -> DataFrame:
     """What the later writes really alter in the stored log: rows added, and rows whose values differ."""
     log = read_log(spark, root)

@@ -38,6 +38,35 @@ def test_funnel_by_trying_every_triple(spark):
     assert [r.customers for r in customers.funnel(_log(spark, [])).collect()] == [0, 0, 0]
 
 
+def test_buying_again_by_trying_every_triple(spark):
+    rng = random.Random(5)
+    day = 86400
+    items = [(f"c{rng.randrange(25)}", rng.choice([0, 1, 3600, 14 * day, 14 * day + 1, rng.randrange(40 * day)]),
+              rng.choice(["BUY", "RETURN", "VIEW", None])) for _ in range(500)]
+    want = Counter()
+    for i, (c, s, t) in enumerate(items):
+        if t == "BUY":
+            before = lambda end, kind: max(((u, str(j)) for j, (d, u, k) in enumerate(items) if (d, k) == (c, kind) and end - 14 * day <= u < end),
+                                           default=None)
+            back = before(s, "RETURN")
+            first = back and before(back[0], "BUY")
+            if first:
+                want[c, str(i), s, *back, *first] += 1
+    assert len(want) > 30
+    seconds = lambda at: int((at - T0).total_seconds())
+    for stretch in (7, 3600, 10**9):
+        got = customers.repeat_purchases(_log(spark, items), stretch_seconds=stretch).collect()
+        assert Counter((r.customer_id, r.id, seconds(r.bought_at), seconds(r.returned_at), r.return_id, seconds(r.first_bought_at), r.first_id)
+                       for r in got) == want
+    assert customers.repeat_purchases(_log(spark, [])).count() == 0
+
+
+def test_busiest_customers_rank_ties_by_id(spark):
+    log = _log(spark, [("b", 1, "V"), ("a", 2, None), ("c", 3, "V"), ("c", 86399, "V"), ("a", 86400, "V")])
+    got = [(str(r.day), r["rank"], r.customer_id, r.events) for r in customers.busiest_customers(log, 2).collect()]
+    assert sorted(got) == [("2024-01-01", 1, "c", 2), ("2024-01-01", 2, "a", 1), ("2024-01-02", 1, "a", 1)]
+
+
 def test_latest_earlier_row_in_any_stretch(spark):
     rng = random.Random(4)
     left = [(i, rng.choice("ab"), T0 + dt.timedelta(seconds=rng.randrange(300))) for i in range(80)]

@@ -34,6 +34,8 @@ JOB_SQL = {
     "event_log_versions": "event_versions",
     "weekly_retention": "retention_by_first_week",
     "purchase_funnel": "customers_per_funnel_step",
+    "repeat_purchases": "purchases_after_returns",
+    "busiest_customers": "busiest_per_day",
 }
 
 
