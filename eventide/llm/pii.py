@@ -77,6 +77,10 @@ _ALIKE = (
     ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
 )
 LOOKALIKES = {c: plain for letters, alike in _ALIKE for c, plain in zip(letters, alike)}
+LOOKALIKES |= {"\u24d0": "@", "\u24b6": "@"}  # a circled "a"
+# Dashes between digits, and East Asian full stops within a name or number; elsewhere they part words.
+_DASH = re.compile(r"(?<=[0-9)])[\u2010-\u2014\u2212](?=[0-9(])")
+_FULL_STOP = re.compile(r"(?<=[A-Za-z0-9])[\u3002\uff61](?=[a-z0-9])")
 HIDDEN = "​‌‍⁠﻿­"
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
            "six": "6", "seven": "7", "eight": "8", "nine": "9"}
@@ -90,14 +94,27 @@ _BRACKETED = re.compile(r"\s*[\[({<]\s*(at|@|dot|\.|punkt|arroba|punto|point)\s*
 # After these words "dot" is a noun, unless a common ending follows.
 _NOUN = "".join(rf"(?<!\b{w})" for w in ("the", "a", "an", "this", "that", "each", "every", "no"))
 ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu|us"
+COUNTRIES = "it|ca|ch|at|nl|au|jp"
 _DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_NOUN}|(?=\s+dot\s+(?:{ENDINGS})\b))\s+dot\s+(?=[A-Za-z0-9])", re.I)
 # Before a written dot, "at" is a sign only if the ending is a common one and no verb or pronoun stands before it.
 _PROSE = "".join(rf"(?<!\b{w})" for w in "is are was were be been am it us me we you him her them they out up".split()) + "(?<!ed)(?<!ing)(?<!able)"
-_AT = re.compile(rf"(?<=[A-Za-z0-9]){_PROSE}\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+(?:{ENDINGS}|it|ca|ch|at|nl|au|jp)\b)", re.I)
+_AT = re.compile(rf"(?<=[A-Za-z0-9]){_PROSE}\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+(?:{ENDINGS}|{COUNTRIES})\b)", re.I)
 _SPELLED_AT = re.compile(r"(?<=[A-Za-z0-9])\s+at\s+(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2})", re.I)
 _LOOSE_AT = re.compile(r"(?<=[A-Za-z0-9])\s+@\s*(?=[A-Za-z0-9])|(?<=[A-Za-z0-9])@\s+(?=[A-Za-z0-9])")
 _LOOSE_DOT = re.compile(r"(?<=[A-Za-z0-9])\s+\.\s*(?=[A-Za-z]{2})")
 _IN_DOMAIN = re.compile(r"@[A-Za-z0-9.-]+$")
+# Signs as web pages escape them.
+_ESCAPED = re.compile(r"&#(?:0*64|x0*40);|&commat;|%40|&#(?:0*46|x0*2e);|&period;", re.I)
+# An address in one word: name_at_example_dot_com.
+_ONE_WORD = re.compile(rf"(?<=[A-Za-z0-9])[_-]at[_-]((?:[A-Za-z0-9-]{{1,63}}?[_-]dot[_-]){{1,8}}(?:{ENDINGS}|{COUNTRIES}))(?![A-Za-z0-9])", re.I)
+_PLUS = re.compile(r"\bplus[ -]+(?=\(?[0-9])", re.I)
+# Numbers in which letters stand for 0 and 1.
+_LETTERED = re.compile(r"(?<![\w@.%+-])\+?[0-9OIl](?:[ ().-]{0,2}[0-9OIl]){4,}+(?![\w@%])")
+_AS_DIGITS = str.maketrans("OIl", "011")
+_SPACED_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?: \. ?[0-9]{1,3}){3}(?![\w.])")
+_GROUPS = re.compile(r"(?<![\w.])[0-9]{4}([._/])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)")
+_NUMBER_HINT = re.compile(r"[0-9][ .()-]{0,2}[OIl](?![a-km-z])|(?<![A-Za-z])[OIl][ .()-]{0,2}[0-9]|[0-9] \. ?[0-9]|[0-9]{4}[._/][0-9]{4}[._/][0-9]{4}"
+                          r"|%40|&#|&commat|[_-]dot[_-]|\bplus[ -]", re.I)
 _HINT = re.compile(r"[^\x00-ɏ]|\s@|@\s|\s[-_*]+(?:at|dot)[-_*]+\s|[­]|[\[({<]\s*(?:at|@|dot|\.|punkt|arroba|punto|point)\s*[\])}>]|\sdot\s|\sat\s+[a-z0-9-]+\.[a-z0-9]"
                    rf"|\b(?:{_WORDS})\b[ ,.()-]+(?:{_WORDS}|[0-9])|[0-9][ ,.()-]+(?:{_WORDS})\b", re.I)
 
@@ -111,7 +128,7 @@ class Rewritten:
         self.ends = list(range(1, len(text) + 1))
 
     def replace(self, pattern: re.Pattern[str], new: Callable[[re.Match[str]], str]) -> None:
-        """Rewrite every match; each new character stands for the whole match."""
+        """Rewrite every match; each new character stands for the whole match, or for its own if there are as many."""
         text, starts, ends, at = [], [], [], 0
         for m in pattern.finditer(self.text):
             s, e = m.span()
@@ -119,8 +136,9 @@ class Rewritten:
             if written == m.group():
                 continue
             text += [self.text[at:s], written]
-            starts += self.starts[at:s] + [self.starts[s]] * len(written)
-            ends += self.ends[at:s] + [self.ends[e - 1]] * len(written)
+            same = len(written) == e - s
+            starts += self.starts[at:s] + (self.starts[s:e] if same else [self.starts[s]] * len(written))
+            ends += self.ends[at:s] + (self.ends[s:e] if same else [self.ends[e - 1]] * len(written))
             at = e
         self.text = "".join(text) + self.text[at:]
         self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
@@ -131,13 +149,24 @@ def _plain_character(m: re.Match[str]) -> str:
     if c in HIDDEN:
         return ""
     folded = LOOKALIKES.get(c) or str(unicodedata.decimal(c, "")) or unicodedata.normalize("NFKC", c)
-    return folded if folded.isascii() else c
+    return folded if folded.isascii() and ".." not in folded else c  # an ellipsis belongs to no identifier
 
 
 def _sign(m: re.Match[str]) -> str:
     return "@" if (m.group(1) or m.group(2)).lower() in ("at", "@", "arroba") else "."
 
 
+def _unescaped(m: re.Match[str]) -> str:
+    return "@" if m.group().lower().strip("&#x0;") in ("64", "4", "commat", "%4") else "."
+
+
+def _lettered(m: re.Match[str]) -> str:
+    """Letters are digits where most of a number is written in digits."""
+    number = m.group()
+    digits, letters = sum(map(len, _DIGITS.findall(number))), sum(map(number.count, "OIl"))
+    return number.translate(_AS_DIGITS) if digits > letters else number
+
+
 def _dot_of_domain(m: re.Match[str]) -> str:
     """A dot between spaces belongs to an address if it follows the beginning of a domain."""
     return "." if _IN_DOMAIN.search(m.string[max(0, m.start() - 80):m.start()]) else m.group()
@@ -145,13 +174,21 @@ def _dot_of_domain(m: re.Match[str]) -> str:
 
 def disguised(text: str) -> list[Span]:
     """Identifiers that only show once their disguise is undone, at their place in ``text``."""
-    if not _HINT.search(text):
+    if not _HINT.search(text) and not _NUMBER_HINT.search(text):
         return []
     view = Rewritten(text)
-    view.replace(re.compile(r"[^\x00-¬®-ɏ]"), _plain_character)
+    view.replace(re.compile(r"[^\x00-¬®-ɏ\u3002\uff61]"), _plain_character)
+    view.replace(_DASH, lambda m: "-")
+    view.replace(_FULL_STOP, lambda m: ".")
+    view.replace(_ESCAPED, _unescaped)
+    view.replace(_ONE_WORD, lambda m: "@" + re.sub("[_-]dot[_-]", ".", m.group(1), flags=re.I))
     view.replace(_BRACKETED, _sign)
     view.replace(_COMMA, lambda m: " ")
     view.replace(_SPELLED_DIGIT, lambda m: SPELLED[m.group(1).lower()])
+    view.replace(_LETTERED, _lettered)
+    view.replace(_PLUS, lambda m: "+")
+    view.replace(_SPACED_IP, lambda m: m.group().replace(" ", ""))
+    view.replace(_GROUPS, lambda m: m.group().replace(m.group(1), "-"))
     spelled = _DOT.search(view.text) is not None
     view.replace(_DOT, lambda m: ".")
     view.replace(_SPELLED_AT if spelled else _AT, lambda m: "@")

@@ -59,6 +59,19 @@ def test_plain_identifiers_match_their_patterns(text):
     ("email", "mail |ΚΑΤΕ@example.com| ok"),
     ("email", "mail |һelp@example.com| ok"),
     ("ip", "host |١٠.٠.٠.١| is up"),
+    ("email", "mail |jo_at_example_dot_com| ok"),
+    ("email", "mail |jo.doe-at-my-site-dot-co-dot-uk| ok"),
+    ("email", "mail |jo&#64;example&#46;com| ok"),
+    ("email", "mail |jo%40example.com| ok"),
+    ("email", "mail |jo \u24d0 example . com| ok"),
+    ("email", "mail |jo@example\u3002com| ok"),
+    ("ip", "host |192 . 168 . 1 . 20| is up"),
+    ("ip", "host |192.168.l.2O| is up"),
+    ("card", "card |4lll 1111 1111 1111|"),
+    ("card", "card |4111\u20131111\u20131111\u20131111|"),
+    ("card", "card |4111.1111.1111.1111|"),
+    ("phone", "call |+1 4l5 555 O199| today"),
+    ("phone", "call |plus one four one five 555 0199| today"),
 ])
 def test_disguises_are_found_in_place(kind, marked):
     before, inside, _ = marked.split("|")
@@ -80,11 +93,18 @@ def test_ordinary_words_are_left_alone():
 
 
 @pytest.mark.parametrize("text", ["The best of them is at node.js and others", "Visit us at example.com", "They stayed at St.Johns",
-                                  "It is available at example.com", "A pause . then more @ noon"])
+                                  "It is available at example.com", "A pause . then more @ noon",
+                                  "Call look_at_me_dot_product", "One plus 2 is 3, see 1. 2. 3. 4", "In 1990\u20132000 I saw 10 Il films"])
 def test_prose_about_places_is_left_alone(text):
     assert find(text) == ([], [])
 
 
+@pytest.mark.parametrize("text", ["write\u2014|jo@example.com|\u2026 or", "wait\u2026|jo@example.com|", "\u898b\u3066\u3002|jo@example.com|\u3002Next"])
+def test_marks_beside_a_plain_address_are_not_part_of_it(text):
+    before, address, _ = text.split("|")
+    assert find(text.replace("|", "")) == ([(len(before), len(before) + len(address), "email")], [])
+
+
 def test_many_addresses_do_not_take_long():
     text = "а " + " ".join(f"made{i}@example.com" for i in range(100_000))
     start = time.perf_counter()
