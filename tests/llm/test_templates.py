@@ -1,4 +1,6 @@
 import random
+import re
+from collections import defaultdict
 
 from eventide.llm.templates import drop_boilerplate
 
@@ -94,3 +96,24 @@ def test_prose_loses_no_more_lines_in_a_larger_corpus(spark):
         rows = [(i, "\n".join([made_up_line(rng, 9), rng.choice(said), made_up_line(rng, 9)])) for i in range(n)]
         docs = spark.createDataFrame([(i, f"{text}\nAll rights are kept by us.") for i, text in rows], "doc_id bigint, text string")
         assert {r.doc_id: r.text for r in drop_boilerplate(docs).collect()} == dict(rows)
+
+
+def test_exact_templates_by_counting_documents(spark):
+    """Lines of made-up words, some with a number that varies, in different shares of the documents."""
+    rng = random.Random(14)
+    forms = [made_up_line(rng, 1 + i % 9) + (" no. {} b" if i % 3 == 0 else "") for i in range(45)]
+    docs = {}
+    for i in range(300):
+        lines = [made_up_line(rng, 8) for _ in range(12)] + [f.format(rng.randrange(10**6)) for k, f in enumerate(forms) if rng.random() < k / 300]
+        rng.shuffle(lines)
+        docs[i] = lines
+    template = lambda line: tuple("*" if re.search("[0-9]", word) else word for word in line.split())
+    holders = defaultdict(set)
+    for i, lines in docs.items():
+        for line in lines:
+            holders[template(line)].add(i)
+    gone = {t for t, ids in holders.items() if len(ids) >= 300 * (0.1 if sum(w != "*" for w in t) < 6 else 0.03)}
+    assert 10 < len(gone) < 40
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate(rows, 0.03, 0.1).collect()}
+    assert got == {i: "\n".join(line for line in lines if template(line) not in gone) for i, lines in docs.items()}
