@@ -2,6 +2,9 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from eventide.llm.tables import stored
 from eventide.llm.templates import drop_boilerplate
 
 
@@ -117,3 +120,20 @@ def test_exact_templates_by_counting_documents(spark):
     rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in drop_boilerplate(rows, 0.03, 0.1).collect()}
     assert got == {i: "\n".join(line for line in lines if template(line) not in gone) for i, lines in docs.items()}
+
+
+def test_texts_stay_where_they_are(spark):
+    """Boilerplate goes to the texts, not texts to the boilerplate, also where Spark broadcasts no table by itself."""
+    rng = random.Random(15)
+    forms = ["All rights are kept.", "This page was written by the author {} for you"]
+    bodies = {i: made_up_line(rng, 12) for i in range(80)}
+    rows = [(i, "\n".join([body, *[f.format(made_up_line(rng, 1)) for f in forms]])) for i, body in bodies.items()]
+    docs = stored(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8), "test-rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = drop_boilerplate(docs.withColumn("part", F.spark_partition_id())).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.text for r in got} == bodies
+    assert len({r.part for r in got}) > 1 and all(r.part == r.now for r in got)
