@@ -83,6 +83,18 @@ def decode_wire(df: DataFrame, payload: str = "payload", valid_col: str = "valid
     return parsed.select(*df.columns, F.inline(F.array(checked)))
 
 
+def may_hold(payload: str, *texts: str) -> Column:
+    """Whether a body may hold one of these strings, told without parsing it.
+
+    JSON spells a string as it is between quotes, or with escapes.  A body with neither
+    the quoted text nor a backslash therefore holds none of them.
+    """
+    found = F.col(payload).contains("\\")
+    for text in texts:
+        found = found | F.col(payload).contains(f'"{text}"')
+    return found
+
+
 def encode_wire(customer_id="customer_id", id="id", event_type="event_type", staff_id="staff_id") -> Column:
     """JSON text of one event in wire format; a null value is written as null."""
     obj = F.struct(

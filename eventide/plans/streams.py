@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.buckets import utc_timestamp
+from eventide.functions.wire import may_hold
 from eventide.operators.counts import signed_weight
 from eventide.operators.feed import decode_feed
 from eventide.plans.count_tables import add_counts, labelled, replace_counts
@@ -75,10 +76,12 @@ def customer_running_count_stream(spark: SparkSession, root: str) -> DataFrame:
 def running_count_evict_stream(spark: SparkSession, root: str) -> DataFrame:
     """Net BUY minus RETURN per customer, state freed when a total hits zero."""
     work = fresh_dir(spark, "running_count_evict_stream")
+    # Bodies that cannot name a weighted type need no parsing.
+    feed = read_feed_stream(spark, root).where(may_hold("payload", "BUY", "RETURN"))
     # Copies of a record share its type, so keeping only weighted events before
     # de-duplicating gives the same totals with far less de-duplication state.
-    weighted = valid_stream(read_feed_stream(spark, root), dedupe=False).where(signed_weight() != 0)
-    events = dedupe_records(weighted, compact=False)
+    weighted = valid_stream(feed, dedupe=False).where(signed_weight() != 0)
+    events = dedupe_records(weighted.select("feed_seq", "customer_id", "event_type"), compact=False)
     _finish(sc.start_evicting_totals(events, "customer_id", signed_weight(), f"{work}/out", f"{work}/ckpt"))
     return sc.read_evicting_totals(spark, f"{work}/out", "customer_id")
 

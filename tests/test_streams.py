@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import schemas
+from eventide.operators.counts import signed_weight
 from eventide.plans import batch, streams
 from eventide.plans.count_tables import labelled
 from eventide.sources.sinks import append_batch
@@ -239,8 +240,6 @@ def test_evicting_state_is_dropped_at_zero(spark, scratch_dir):
             fh.write("".join('{"customer_id":"c1","event_type":"%s"}\n' % t for t in types))
             fh.write('{"customer_id":"c2","event_type":"VIEW"}\n')
         os.utime(path, (1000 + i, 1000 + i))
-        from eventide.operators.counts import signed_weight
-
         q = sc.start_evicting_totals(stream, "customer_id", signed_weight(), out, ckpt)
         q.awaitTermination()
         seen.append(rows(sc.read_evicting_totals(spark, out, "customer_id")))
@@ -476,3 +475,41 @@ def test_an_event_exactly_at_the_lateness_bound_counts_after_a_restart(spark, sc
     assert count() == 4
     _feed_file(f"{folder}/c.parquet", [3, 4], [NOON - dt.timedelta(hours=2), NOON - dt.timedelta(hours=3)])
     assert count() == 6
+
+
+def test_evicting_totals_of_odd_bodies(spark, scratch_dir):
+    """Weighted types count however they are spelled; repeated, null and broken bodies add nothing."""
+    # Made-up bodies for the test, some of them corrupted on purpose.
+    body = '{"customerId":%s,"id":"i","eventType":"%s","staffId":""}'
+    bodies = [body % ('"a"', "BUY"), body % ('"a"', r"\u0042UY"), body % ('""', "RETURN"), body % ('"b"', "BUY"),
+              body % ('"b"', r"\u0052ETURN"), body % ("null", "BUY"), body % ('"c"', "BUY") + "]", None, "", '"BUY"',
+              body % ('"BUY"', "VIEW"), body % ('"d"', "buy")]
+    seqs = [*range(len(bodies)), 0, 0]
+    table = pa.table({"feed_seq": pa.array(seqs, pa.int64()), "received_at": pa.array([NOON] * len(seqs), pa.timestamp("us", "UTC")),
+                      "payload": pa.array([bodies[s] for s in seqs], pa.string())})
+    pq.write_table(table, f"{scratch_dir}/event_feed.parquet")
+    assert rows(streams.running_count_evict_stream(spark, scratch_dir)) == Counter({("a", 2): 1, ("", -1): 1})
+
+
+def test_evicting_totals_of_keys_with_many_rows(spark, scratch_dir):
+    """A key's rows reach its state in several pieces, and a null key has a total too."""
+    spark.range(0, 4000, 1, 8).selectExpr(
+        "nullif(concat('c', id % 3), 'c2') customer_id", "if(id % 3 = 1 and id % 2 = 0, 'RETURN', 'BUY') event_type"
+    ).write.parquet(f"{scratch_dir}/src")
+    stream = spark.readStream.schema("customer_id string, event_type string").parquet(f"{scratch_dir}/src")
+    sc.start_evicting_totals(stream, "customer_id", signed_weight(), f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+    want = Counter()
+    for i in range(4000):
+        want[(None if i % 3 == 2 else f"c{i % 3}")] += -1 if i % 3 == 1 and i % 2 == 0 else 1
+    assert rows(sc.read_evicting_totals(spark, f"{scratch_dir}/out")) == _as_rows({k: n for k, n in want.items() if n})
+
+
+def test_bodies_without_a_purchase_are_dropped_before_parsing(spark, data_dir):
+    """The check on the raw text lets every weighted event pass, and spares most others the parser."""
+    from eventide.functions.wire import decode_wire, may_hold
+    from eventide.sources.tables import read_feed
+
+    feed = decode_wire(read_feed(spark, f"{data_dir}/odd").withColumn("kept", may_hold("payload", "BUY", "RETURN")))
+    assert feed.where((signed_weight() != 0) & ~F.col("kept")).count() == 0
+    plain = spark.createDataFrame([('{"eventType":"VIEW"}', False), (r'{"eventType":"\u0042UY"}', True)], "payload string, want boolean")
+    assert plain.where(may_hold("payload", "BUY") != F.col("want")).count() == 0
