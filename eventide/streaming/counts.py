event_stream_app: cache only the three columns that the counts and the preview use

Symptom: each micro-batch of the log was read and cached with all its columns, although counts, windows and preview use three of them.
Evidence: reading and caching 1.25 million events took 7 s of task time and 5 s of JVM CPU.
Fix: the columns in use are picked before caching, so the scan skips the other columns and the cache no longer holds the long texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 1068 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.10 GB, longest task 50 -> 41 s, peak JVM execution memory of a task 169 -> 202 MB; at 6 GB of input CPU 3644 -> 3956 s, shuffle 4.46 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 24.17 -> 6.35 GB, longest task 60 -> 79 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1292 -> 1184 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.07 GB, longest task 48 -> 51 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -288,9 +288,10 @@ def start_batch_tables(
     """Counter increments, preview and latest windows from one pass per micro-batch.
 
     All three are computed from the micro-batch alone, so one query serves
-    them: each micro-batch of the log is read once and cached while the three
-    small results are written.
+    them: each micro-batch of the log is read once, and the few columns in use
+    are cached while the three small results are written.
     """
+    used = events.select("event_type", ts, *(["feed_seq"] if preview_out else []))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -300,7 +301,7 @@ def start_batch_tables(
         finally:
             batch.unpersist()
 
-    return _start(events, handler, checkpoint, trigger, "append")
+    return _start(used, handler, checkpoint, trigger, "append")
 
 
 _LATEST = T.StructType(

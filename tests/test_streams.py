@@ -513,3 +513,21 @@ def test_bodies_without_a_purchase_are_dropped_before_parsing(spark, data_dir):
     assert feed.where((signed_weight() != 0) & ~F.col("kept")).count() == 0
     plain = spark.createDataFrame([('{"eventType":"VIEW"}', False), (r'{"eventType":"\u0042UY"}', True)], "payload string, want boolean")
     assert plain.where(may_hold("payload", "BUY") != F.col("want")).count() == 0
+
+
+def test_batch_tables_cache_only_the_columns_in_use(spark, data_dir, scratch_dir, monkeypatch):
+    from eventide.streaming.app import start_count_stage, start_ingest_stage
+
+    layout = AppLayout(f"{scratch_dir}/app")
+    start_ingest_stage(read_feed_stream(spark, f"{data_dir}/odd"), layout, 1).awaitTermination()
+    cached, write = [], sc.write_latest_window
+
+    def watched(batch, *rest):
+        cached.append((batch.is_cached, batch.columns))
+        write(batch, *rest)
+
+    monkeypatch.setattr(sc, "write_latest_window", watched)
+    for q in start_count_stage(spark, layout, 1):
+        q.awaitTermination()
+    assert cached == [(True, ["event_type", "event_ts", "feed_seq"])]
+    assert rows(sc.read_preview(spark, layout.preview)) == rows(batch.batch_preview(spark, f"{data_dir}/odd"))
